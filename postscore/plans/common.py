@@ -21,10 +21,15 @@ CANDIDATE_MODEL = "cand_m4"
 _loaded: dict[tuple[str, str], PipelineModel] = {}
 
 
+def state_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A folder on shared storage that outlives one run, kept apart per tables folder."""
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return shared_dir(spark, name, key)
+
+
 def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
     """The store that holds the stored model versions of one tables folder."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return ModelStore(shared_dir(spark, "models", key))
+    return ModelStore(state_dir(spark, tables_dir, "models"))
 
 
 def stored_model(spark: SparkSession, tables_dir: str, model_id: str) -> PipelineModel:
