@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postscore.operators.model import ModelStore, classify, flatten_probability
 from postscore.operators.wire import decode_documents, distinct_messages, prediction_posts
 from postscore.schemas import DOCUMENT_COLUMNS, RESULT_COLUMNS
-from postscore.session import shared_dir
+from postscore.session import run_dir, shared_dir
 from postscore.sources.tables import read_table
 
 PRODUCTION_MODEL = "prod_m3"
@@ -32,6 +32,11 @@ def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
     return ModelStore(state_dir(spark, tables_dir, "models"))
 
 
+def run_store(spark: SparkSession, label: str) -> ModelStore:
+    """A fresh model store for models fitted in one run."""
+    return ModelStore(run_dir(spark, label))
+
+
 def stored_model(spark: SparkSession, tables_dir: str, model_id: str) -> PipelineModel:
     """Load a model version from storage by id.
 
