@@ -56,7 +56,7 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=No
 def upsert_latest(
     updates: DataFrame,
     root: str,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[str],
     fmt: str = "parquet",
     keep_order_columns: bool = True,
@@ -72,9 +72,10 @@ def upsert_latest(
     merged = updates if existing is None else updates.unionByName(existing.select(*updates.columns))
     rank = F.struct(*[F.col(c) for c in order])
     row = F.struct(*[F.col(c) for c in updates.columns])
-    latest = merged.groupBy(key).agg(F.max_by(row, rank).alias("__r")).select("__r.*")
+    keys = [key] if isinstance(key, str) else list(key)
+    latest = merged.groupBy(*keys).agg(F.max_by(row, rank).alias("__r")).select("__r.*")
     if not keep_order_columns:
-        latest = latest.drop(*[c for c in order if c != key])
+        latest = latest.drop(*[c for c in order if c not in keys])
     seen, _ = snapshots(spark, root)
     target = f"{root.rstrip('/')}/v={(seen[-1] + 1) if seen else 0}"
     latest.write.format(fmt).save(target)

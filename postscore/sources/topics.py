@@ -1,8 +1,10 @@
 """Topics: append-only logs of keyless UTF-8 JSON messages.
 
-A topic is either a Kafka topic or a folder of JSON-lines text files.  Both
-present the same shape to jobs: a DataFrame with a string ``value`` column.
-The Kafka form needs the ``spark-sql-kafka-0-10`` package on the classpath.
+A topic is either a Kafka topic or a folder of Parquet files holding one
+message per row.  Both present the same shape to jobs: a DataFrame with a
+string ``value`` column; a message with line breaks (a comment body) stays
+one message.  The Kafka form needs the ``spark-sql-kafka-0-10`` package on
+the classpath.
 """
 
 from __future__ import annotations
@@ -63,8 +65,9 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False, **opt
     if topic.is_kafka:
         df = reader.format("kafka").options(**opts).load()
         return df.select(F.col("value").cast("string").alias("value"))
-    # One message per line; the text source's own column is already ``value``.
-    return reader.options(**opts).text(topic.path)
+    if streaming:
+        reader = reader.schema("value string")
+    return reader.options(**opts).parquet(topic.path).select("value")
 
 
 def encode_messages(df: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def publish(df: DataFrame, topic: Topic) -> None:
     if topic.is_kafka:
         out.write.format("kafka").options(**topic.writer_options()).save()
     else:
-        out.write.mode("append").options(**topic.writer_options()).text(topic.path)
+        out.write.mode("append").options(**topic.writer_options()).parquet(topic.path)
 
 
 def topic_writer(df: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
@@ -90,4 +93,4 @@ def topic_writer(df: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWrit
     writer = df.select("value").writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if topic.is_kafka:
         return writer.format("kafka").options(**topic.writer_options())
-    return writer.format("text").options(**topic.writer_options()).option("path", topic.path)
+    return writer.format("parquet").options(**topic.writer_options()).option("path", topic.path)
