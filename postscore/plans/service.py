@@ -305,3 +305,19 @@ def fake_share_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = stateful.alerts(current)
     found.write.mode("overwrite").parquet(run.table("alerts"))
     return spark.read.parquet(run.table("alerts"))
+
+
+def score_landed_folder(spark: SparkSession, tables_dir: str, landed: str, run: RunFolders) -> list:
+    """Run the fused scoring stream once over a folder of landed raw_documents files.
+
+    The checkpoint under ``run`` records which files were processed, so a
+    second call after more files land reads only the new ones.
+    """
+    model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
+    schema = read_table(spark, tables_dir, "document_messages").schema
+    messages = spark.readStream.schema(schema).parquet(landed)
+    return run_available(pipeline_stream(messages, model, run.topic("results"), run.topic("quarantine"), run.checkpoints("pipeline")))
+
+
+def read_results(run: RunFolders) -> DataFrame:
+    return _read_results(run, "results")
