@@ -84,9 +84,13 @@ def count_author_entries(users: Column | str, author_id: Column | str) -> Column
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the text is one well-formed JSON object; false for null, empty,
-    malformed text, arrays and scalars."""
-    return F.json_object_keys(_col(value)).isNotNull()
+    """True when the text is one JSON object; false for null, empty, malformed
+    text, arrays and scalars.
+
+    Parsed with the same reader as the decoders, so an object holding a bare
+    NaN (as written for a NaN prediction) counts as an object.
+    """
+    return F.from_json(_col(value), "map<string,string>").isNotNull()
 
 
 def fake_probability(values: Column | str) -> Column:

@@ -68,3 +68,13 @@ def configured_forum_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bare bodies of the configured forum's comments, as messages for the raw_tweets topic."""
     ctx = FeedContext(spark, tables_dir)
     return comment_bodies(comment_bodies_source(ctx, forum_kwargs(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+FORUM_DAILY_VOLUME_SQL = """
+WITH c AS (SELECT DISTINCT ON (id) * FROM comment_feed)
+SELECT lower(subreddit) AS forum, CAST(to_timestamp(created_utc) AS DATE) AS day, count(*) AS n_comments,
+       count(DISTINCT author.name) AS n_authors,
+       count(*) FILTER (WHERE body IN ('[deleted]', '[removed]')) AS n_removed
+FROM c WHERE created_utc IS NOT NULL GROUP BY ALL
+"""

@@ -153,3 +153,40 @@ def audit_prediction_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     out = d.select("msg_partition", "msg_offset", "document_id", F.explode(F.array_compact(issues)).alias("issue"))
     return out
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+LATEST_POSTS_CTE = """
+WITH decoded AS (
+    SELECT msg_partition, msg_offset, msg_time,
+           json_extract_string(value, '$.document_id') AS document_id,
+           json_extract_string(value, '$.source') AS source,
+           json_extract_string(value, '$.author_id') AS author_id,
+           json_extract_string(value, '$.class') AS class,
+           TRY_CAST(json_extract(value, '$.probability.values[1]') AS DOUBLE) AS p
+    FROM prediction_messages
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), posts AS (
+    SELECT * FROM decoded WHERE document_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+)
+"""
+
+CLASS_COUNTS_BY_SOURCE_DAY_SQL = LATEST_POSTS_CTE + """
+SELECT CAST(msg_time AS DATE) AS day, source, class, count(*) AS n_posts
+FROM posts GROUP BY ALL
+"""
+
+AUTHOR_FAKE_RATE_SQL = LATEST_POSTS_CTE + """
+SELECT source, author_id, count(*) AS n_posts,
+       count(*) FILTER (WHERE class = 'FAKE') AS n_fake, avg(p) AS mean_p
+FROM posts WHERE author_id IS NOT NULL GROUP BY ALL
+"""
+
+TOP_FAKE_AUTHORS_SQL = LATEST_POSTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_fake DESC, source NULLS FIRST, author_id) AS INTEGER) AS rank,
+       source, author_id, n_fake
+FROM (SELECT source, author_id, count(*) AS n_fake FROM posts
+      WHERE class = 'FAKE' AND author_id IS NOT NULL GROUP BY ALL)
+ORDER BY rank LIMIT 20
+"""

@@ -263,3 +263,74 @@ def scoring_latency_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("latency_s").alias("max_latency_s"),
         F.sum((F.col("latency_s") < 0).cast("long")).alias("n_negative"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+VALID_DOCUMENTS_CTE = """
+WITH messages AS (
+    SELECT DISTINCT ON (msg_partition, msg_offset) * FROM document_messages
+), valid AS (
+    SELECT msg_partition, msg_offset, msg_time,
+           json_extract_string(value, '$.source') AS source,
+           json_extract_string(value, '$.text') AS text,
+           json_extract_string(value, '$.document_id') AS document_id,
+           json_extract_string(value, '$.created_at') AS created_at
+    FROM messages
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.text') IS NOT NULL
+)
+"""
+
+TEXT_LENGTH_BY_SOURCE_SQL = VALID_DOCUMENTS_CTE + """
+SELECT source, count(*) AS n_docs, count(*) FILTER (WHERE length(text) = 0) AS n_empty,
+       CAST(min(length(text)) AS INTEGER) AS min_len, CAST(max(length(text)) AS INTEGER) AS max_len,
+       avg(length(text)) AS mean_len
+FROM valid GROUP BY ALL
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT msg_partition, msg_offset FROM document_messages),
+n AS (SELECT msg_partition, msg_offset, lead(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS nxt FROM o)
+SELECT msg_partition, msg_offset + 1 AS gap_start, nxt - 1 AS gap_end, nxt - msg_offset - 1 AS n_missing
+FROM n WHERE nxt > msg_offset + 1
+"""
+
+QUARANTINED_MESSAGES_SQL = """
+SELECT msg_partition, msg_offset, value,
+       CASE WHEN value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'not_object'
+            ELSE 'no_text' END AS reason
+FROM document_messages
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+   OR json_extract_string(value, '$.text') IS NULL
+"""
+
+UNSCORED_DOCUMENTS_SQL = """
+WITH docs AS (
+    SELECT json_extract_string(value, '$.document_id') AS document_id, msg_time FROM document_messages
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+      AND json_extract_string(value, '$.text') IS NOT NULL AND json_extract_string(value, '$.document_id') IS NOT NULL
+), scored AS (
+    SELECT DISTINCT json_extract_string(value, '$.document_id') AS document_id FROM prediction_messages
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.document_id') IS NOT NULL
+)
+SELECT document_id, count(*) AS n_messages, min(msg_time) AS first_msg_time
+FROM docs WHERE document_id NOT IN (SELECT document_id FROM scored) GROUP BY ALL
+"""
+
+CANDIDATE_MODEL_SCORES_SQL = VALID_DOCUMENTS_CTE + """
+, model AS (SELECT * FROM model_versions WHERE model_id = 'cand_m4'),
+tokens AS (
+    SELECT msg_partition, msg_offset, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS tok FROM valid
+), z AS (
+    SELECT t.msg_partition, t.msg_offset, sum(w.weight) AS s
+    FROM tokens t JOIN model_terms w ON w.model_id = 'cand_m4' AND w.term = t.tok
+    WHERE NOT list_contains((SELECT stop_words FROM model), t.tok)
+    GROUP BY ALL
+)
+SELECT v.msg_partition, v.msg_offset, v.document_id,
+       1 / (1 + exp(-((SELECT intercept FROM model) + coalesce(z.s, 0)))) AS probability,
+       CASE WHEN 1 / (1 + exp(-((SELECT intercept FROM model) + coalesce(z.s, 0)))) > (SELECT threshold FROM model)
+            THEN 1.0 ELSE 0.0 END AS prediction,
+       CASE WHEN 1 / (1 + exp(-((SELECT intercept FROM model) + coalesce(z.s, 0)))) > (SELECT threshold FROM model)
+            THEN 'FAKE' ELSE 'REAL' END AS class
+FROM valid v LEFT JOIN z USING (msg_partition, msg_offset)
+"""

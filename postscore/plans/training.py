@@ -241,3 +241,35 @@ def model_weight_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("same"))
     )
     return joined.select("term", "weight_a", "weight_b", change.alias("change"), (F.col("weight_b") - F.col("weight_a")).alias("delta"))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+LABEL_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (post_id) * FROM training_posts WHERE text IS NOT NULL AND label IS NOT NULL)
+SELECT text, count(*) AS n_rows, count(*) FILTER (WHERE label = 1.0) AS n_fake,
+       count(*) FILTER (WHERE label = 0.0) AS n_real
+FROM p GROUP BY ALL HAVING n_fake > 0 AND n_real > 0
+"""
+
+MODEL_WEIGHT_DIFF_SQL = """
+WITH a AS (SELECT DISTINCT term, weight FROM model_terms WHERE model_id = 'prod_m3'),
+     b AS (SELECT DISTINCT term, weight FROM model_terms WHERE model_id = 'cand_m4')
+SELECT coalesce(a.term, b.term) AS term, a.weight AS weight_a, b.weight AS weight_b,
+       CASE WHEN a.term IS NULL THEN 'added' WHEN b.term IS NULL THEN 'dropped'
+            WHEN a.weight <> b.weight THEN 'changed' ELSE 'same' END AS change,
+       b.weight - a.weight AS delta
+FROM a FULL OUTER JOIN b ON a.term = b.term
+"""
+
+TRAINING_VOCABULARY_SQL = """
+WITH p AS (SELECT DISTINCT ON (post_id) * FROM training_posts WHERE text IS NOT NULL),
+tok AS (
+    SELECT post_id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM p
+), kept AS (
+    SELECT * FROM tok WHERE term NOT IN ('http', 'https', 'amp', 'rt', 't', 'c', 'the')
+), c AS (
+    SELECT term, count(*) AS tf, count(DISTINCT post_id) AS df FROM kept GROUP BY ALL HAVING count(DISTINCT post_id) >= 5
+)
+SELECT term, CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS term_index, tf, df
+FROM c ORDER BY tf DESC, term LIMIT 10000
+"""
