@@ -34,12 +34,13 @@ def epoch_to_iso(seconds: Column | str) -> Column:
     1700000000.5 gives 2023-11-14T22:13:20.500Z in any session time zone.
     Null gives null.
     """
-    micros = F.unix_micros(F.timestamp_seconds(_col(seconds)))
+    secs = _col(seconds)
+    micros = F.unix_micros(F.timestamp_seconds(secs))
     millis = F.floor(micros / F.lit(1000))
     day_ms = F.lit(86_400_000)
     days = F.floor(millis / day_ms)
     ms_of_day = millis - days * day_ms
-    return F.format_string(
+    text = F.format_string(
         "%sT%02d:%02d:%02d.%03dZ",
         F.date_from_unix_date(days.cast("int")).cast("string"),
         F.floor(ms_of_day / 3_600_000).cast("int"),
@@ -47,6 +48,7 @@ def epoch_to_iso(seconds: Column | str) -> Column:
         F.floor(ms_of_day / 1000).cast("int") % 60,
         (ms_of_day % 1000).cast("int"),
     )
+    return F.when(secs.isNotNull(), text)
 
 
 def parse_iso_instant(text: Column | str) -> Column:

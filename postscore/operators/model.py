@@ -138,13 +138,17 @@ class ModelStore:
         return self.save(model_id, build_pipeline(spark, load_spec(versions, terms, model_id)), overwrite=True)
 
 
-def check_classifier(df: DataFrame, scored: DataFrame) -> None:
-    """Refuse a model that does not read ``text`` and add prediction and probability."""
+def check_input(df: DataFrame) -> None:
+    """Refuse input without ``text`` or already holding the model's output columns."""
     if "text" not in df.columns:
         raise ValueError("the input has no text column")
     clash = [c for c in MODEL_OUTPUTS if c in df.columns]
     if clash:
         raise ValueError(f"the input already has model output columns {clash}")
+
+
+def check_classifier(scored: DataFrame) -> None:
+    """Refuse a model that does not add prediction and probability."""
     missing = [c for c in ("prediction", "probability") if c not in scored.columns]
     if missing:
         raise ValueError(f"the model does not produce {missing}")
@@ -159,8 +163,9 @@ def classify(df: DataFrame, model: Transformer) -> DataFrame:
     Rows must have non-null text; split the others off first.  The check of
     the model's output happens when the plan is built, before any data moves.
     """
+    check_input(df)
     scored = model.transform(df)
-    check_classifier(df, scored)
+    check_classifier(scored)
     probability = F.struct(
         F.lit(1).cast("bigint").alias("type"), vector_to_array(F.col("probability")).alias("values")
     )
