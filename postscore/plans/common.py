@@ -83,3 +83,49 @@ def posts(spark: SparkSession, tables_dir: str, fields: tuple[str, ...]) -> Data
 
 def fake_share(n_fake: str, n: str):
     return F.try_divide(F.col(n_fake).cast("double"), F.col(n).cast("double"))
+
+
+# Reference SQL (DuckDB) for scoring: given a CTE ``scoring_input(row_key, text)``,
+# the CTE ``scores_{model}(row_key, p)`` of a stored model version.
+SCORING_SQL_TEMPLATE = """
+model_{model} AS (SELECT * FROM model_versions WHERE model_id = '{model}'),
+terms_{model} AS (SELECT DISTINCT term, weight FROM model_terms WHERE model_id = '{model}'),
+tokens_{model} AS (
+    SELECT row_key, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS tok FROM scoring_input
+),
+sums_{model} AS (
+    SELECT t.row_key, sum(w.weight) AS s
+    FROM tokens_{model} t JOIN terms_{model} w ON w.term = t.tok
+    WHERE NOT list_contains((SELECT stop_words FROM model_{model}), t.tok)
+    GROUP BY ALL
+),
+scores_{model} AS (
+    SELECT i.row_key, 1 / (1 + exp(-((SELECT intercept FROM model_{model}) + coalesce(s.s, 0)))) AS p,
+           (SELECT threshold FROM model_{model}) AS threshold
+    FROM scoring_input i LEFT JOIN sums_{model} s USING (row_key)
+)
+"""
+PROD_SCORING_SQL = SCORING_SQL_TEMPLATE.format(model="prod_m3")
+CAND_SCORING_SQL = SCORING_SQL_TEMPLATE.format(model="cand_m4")
+BARE_SCORING_SQL = SCORING_SQL_TEMPLATE.format(model="bare_m0")
+
+# Reference SQL: raw_documents messages decoded like the scoring job decodes them.
+DECODED_MESSAGES_CTE = """
+objects AS (
+    SELECT *, coalesce(json_type(TRY_CAST(value AS JSON)) = 'OBJECT', false) AS is_object FROM messages
+), guarded AS (
+    SELECT *, CASE WHEN is_object THEN TRY_CAST(value AS JSON) END AS j FROM objects
+), decoded AS (
+    SELECT *,
+        json_extract_string(j, '$.source') AS source,
+        json_extract_string(j, '$.type') AS type,
+        json_extract_string(j, '$.author_id') AS author_id,
+        json_extract_string(j, '$.author_name') AS author_name,
+        json_extract_string(j, '$.author_username') AS author_username,
+        json_extract_string(j, '$.created_at') AS created_at,
+        json_extract_string(j, '$.text') AS text,
+        json_extract_string(j, '$.document_id') AS document_id,
+        CASE WHEN json_type(j, '$.location') = 'ARRAY' THEN TRY_CAST(json_extract(j, '$.location') AS DOUBLE[]) END AS location
+    FROM guarded
+)
+"""

@@ -10,7 +10,18 @@ from postscore.functions.text import DEFAULT_STOP_WORDS, code_points, model_toke
 from postscore.operators.model import classify, load_spec
 from postscore.operators.wire import decode_documents as decode
 from postscore.operators.wire import decode_predictions, distinct_messages, quarantine
-from postscore.plans.common import CANDIDATE_MODEL, PRODUCTION_MODEL, model_ids, state_dir, stored_model, valid_documents
+from postscore.plans.common import (
+    BARE_SCORING_SQL,
+    CAND_SCORING_SQL,
+    CANDIDATE_MODEL,
+    DECODED_MESSAGES_CTE,
+    PROD_SCORING_SQL,
+    PRODUCTION_MODEL,
+    model_ids,
+    state_dir,
+    stored_model,
+    valid_documents,
+)
 from postscore.schemas import DOCUMENT_COLUMNS
 from postscore.sources.tables import read_table
 
@@ -334,3 +345,124 @@ SELECT v.msg_partition, v.msg_offset, v.document_id,
             THEN 'FAKE' ELSE 'REAL' END AS class
 FROM valid v LEFT JOIN z USING (msg_partition, msg_offset)
 """
+
+DECODED_DOCUMENTS_SQL = """
+WITH messages AS (SELECT DISTINCT ON (msg_partition, msg_offset) * FROM document_messages),
+""" + DECODED_MESSAGES_CTE + """
+SELECT msg_partition, msg_offset, source, type, author_id, author_name, author_username, created_at, text,
+       document_id, location, is_object AND text IS NOT NULL AS is_valid
+FROM decoded
+"""
+
+MODEL_TOKENS_SQL = VALID_DOCUMENTS_CTE + """
+SELECT msg_partition, msg_offset,
+       list_filter(regexp_extract_all(lower(text), '[a-z0-9_]+'), lambda x: NOT list_contains(sw, x)) AS tokens
+FROM valid, (SELECT stop_words AS sw FROM model_versions WHERE model_id = 'prod_m3')
+"""
+
+MODEL_COMPARISON_SQL = VALID_DOCUMENTS_CTE + """
+, scoring_input AS (SELECT msg_partition * 10000000000 + msg_offset AS row_key, * FROM valid),
+""" + PROD_SCORING_SQL + "," + CAND_SCORING_SQL + """
+SELECT v.msg_partition, v.msg_offset, v.document_id,
+       a.p AS p_prod, CASE WHEN a.p > a.threshold THEN 'FAKE' ELSE 'REAL' END AS class_prod,
+       b.p AS p_cand, CASE WHEN b.p > b.threshold THEN 'FAKE' ELSE 'REAL' END AS class_cand,
+       (a.p > a.threshold) <> (b.p > b.threshold) AS disagree
+FROM scoring_input v JOIN scores_prod_m3 a USING (row_key) JOIN scores_cand_m4 b USING (row_key)
+"""
+
+DISAGREEMENT_BY_SOURCE_SQL = VALID_DOCUMENTS_CTE + """
+, scoring_input AS (SELECT msg_partition * 10000000000 + msg_offset AS row_key, * FROM valid),
+""" + PROD_SCORING_SQL + "," + CAND_SCORING_SQL + """
+SELECT v.source, count(*) AS n_docs,
+       count(*) FILTER (WHERE (a.p > a.threshold) <> (b.p > b.threshold)) AS n_disagree,
+       count(*) FILTER (WHERE NOT (a.p > a.threshold) AND (b.p > b.threshold)) AS to_fake,
+       count(*) FILTER (WHERE (a.p > a.threshold) <> (b.p > b.threshold)) / count(*) AS rate
+FROM scoring_input v JOIN scores_prod_m3 a USING (row_key) JOIN scores_cand_m4 b USING (row_key)
+GROUP BY ALL
+"""
+
+ALL_MODEL_SCORES_SQL = VALID_DOCUMENTS_CTE + """
+, scoring_input AS (SELECT msg_partition * 10000000000 + msg_offset AS row_key, * FROM valid),
+""" + PROD_SCORING_SQL + "," + CAND_SCORING_SQL + "," + BARE_SCORING_SQL + """,
+all_scores AS (
+    SELECT 'prod_m3' AS model_id, * FROM scores_prod_m3
+    UNION ALL SELECT 'cand_m4', * FROM scores_cand_m4
+    UNION ALL SELECT 'bare_m0', * FROM scores_bare_m0
+)
+SELECT v.msg_partition, v.msg_offset, s.model_id, v.document_id, s.p AS probability,
+       CASE WHEN s.p > s.threshold THEN 1.0 ELSE 0.0 END AS prediction,
+       CASE WHEN s.p > s.threshold THEN 'FAKE' ELSE 'REAL' END AS class
+FROM scoring_input v JOIN all_scores s USING (row_key)
+"""
+
+BAD_CREATED_AT_SQL = VALID_DOCUMENTS_CTE + """
+SELECT msg_partition, msg_offset, document_id, created_at FROM valid
+WHERE created_at IS NULL
+   OR NOT regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z')
+   OR try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ') IS NULL
+"""
+
+REDELIVERED_VALUES_SQL = """
+SELECT value,
+       any_value(CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                      THEN json_extract_string(value, '$.document_id') END) AS document_id,
+       count(DISTINCT (msg_partition, msg_offset)) AS n_positions,
+       min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time
+FROM document_messages WHERE value IS NOT NULL AND value <> ''
+GROUP BY value HAVING count(DISTINCT (msg_partition, msg_offset)) >= 2
+"""
+
+LATENCY_BY_HOUR_SQL = """
+WITH d AS (
+    SELECT json_extract_string(value, '$.document_id') AS document_id, min(msg_time) AS t_doc FROM document_messages
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.text') IS NOT NULL
+      AND json_extract_string(value, '$.document_id') IS NOT NULL
+    GROUP BY 1
+), p AS (
+    SELECT json_extract_string(value, '$.document_id') AS document_id, min(msg_time) AS t_pred FROM prediction_messages
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.document_id') IS NOT NULL
+    GROUP BY 1
+), l AS (
+    SELECT date_trunc('hour', t_doc) AS hour_start, (epoch_us(t_pred) - epoch_us(t_doc)) / 1e6 AS latency_s
+    FROM d JOIN p USING (document_id)
+)
+SELECT hour_start, count(*) AS n_docs, avg(latency_s) AS mean_latency_s, max(latency_s) AS max_latency_s,
+       count(*) FILTER (WHERE latency_s < 0) AS n_negative
+FROM l GROUP BY ALL
+"""
+
+VOCABULARY_COVERAGE_SQL = VALID_DOCUMENTS_CTE + """
+, t AS (
+    SELECT msg_partition, msg_offset, source,
+           list_filter(regexp_extract_all(lower(text), '[a-z0-9_]+'), lambda x: NOT list_contains(sw, x)) AS tokens
+    FROM valid, (SELECT stop_words AS sw FROM model_versions WHERE model_id = 'prod_m3')
+), k AS (
+    SELECT source, count(*) AS n_known FROM (SELECT source, unnest(tokens) AS tok FROM t) x
+    JOIN (SELECT DISTINCT term FROM model_terms WHERE model_id = 'prod_m3') m ON m.term = x.tok GROUP BY ALL
+)
+SELECT t.source, count(*) AS n_docs, CAST(sum(len(tokens)) AS BIGINT) AS n_tokens, coalesce(any_value(k.n_known), 0) AS n_known,
+       CASE WHEN sum(len(tokens)) > 0 THEN coalesce(any_value(k.n_known), 0) / sum(len(tokens)) END AS coverage
+FROM t LEFT JOIN k ON k.source IS NOT DISTINCT FROM t.source GROUP BY t.source
+"""
+
+TERM_CONTRIBUTIONS_SQL = VALID_DOCUMENTS_CTE + """
+, t AS (
+    SELECT msg_partition, msg_offset, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM valid
+), c AS (
+    SELECT msg_partition, msg_offset, term, count(*) * any_value(m.weight) AS contribution
+    FROM t JOIN (SELECT DISTINCT term, weight FROM model_terms WHERE model_id = 'prod_m3') m USING (term)
+    WHERE NOT list_contains((SELECT stop_words FROM model_versions WHERE model_id = 'prod_m3'), term)
+    GROUP BY ALL
+)
+SELECT msg_partition, msg_offset, CAST(rank AS INTEGER) AS rank, term, contribution FROM (
+    SELECT *, row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY contribution DESC, term) AS rank
+    FROM c WHERE contribution > 0
+) WHERE rank <= 3
+"""
+
+TOP_TERMS_SQL = VALID_DOCUMENTS_CTE + """
+, t AS (SELECT unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM valid)
+SELECT term, count(*) AS est_count FROM t
+WHERE term NOT IN ('http', 'https', 'amp', 'rt', 't', 'c', 'the')
+GROUP BY term ORDER BY est_count DESC, term LIMIT 50
+"""

@@ -1,5 +1,6 @@
 import math
 import os
+from collections import defaultdict
 
 import duckdb
 import pandas as pd
@@ -29,14 +30,21 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        if isinstance(seq, (list, tuple)):
+            return tuple(_norm(x) for x in seq)
+        return _norm(seq)
     try:
         if pd.isna(v):
             return None
@@ -47,15 +55,46 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    """The row with floats blanked, so rows can be paired before floats are compared with a tolerance."""
+    return tuple("<f>" if isinstance(x, float) else x for x in row)
+
+
 def rows_of(df: pd.DataFrame, columns) -> list:
     out = [tuple(_norm(r[c]) for c in columns) for _, r in df.iterrows()]
     return sorted(out, key=repr)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def differences(got: list, want: list) -> tuple[list, list]:
+    """Rows only in ``got`` and rows only in ``want``, floats compared within 1e-9."""
+    pool = defaultdict(list)
+    for w in want:
+        pool[_key(w)].append(w)
+    extra = []
+    for g in got:
+        candidates = pool.get(_key(g), [])
+        for i, w in enumerate(candidates):
+            if all(_close(a, b) for a, b in zip(g, w)):
+                candidates.pop(i)
+                break
+        else:
+            extra.append(g)
+    missing = [w for ws in pool.values() for w in ws]
+    return extra, missing
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     columns = spark_df.columns
     assert list(expected.columns) == columns, (list(expected.columns), columns)
     got = rows_of(spark_df.toPandas(), columns)
     want = rows_of(expected, columns)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    extra, missing = differences(got, want)
+    assert not extra and not missing, (len(got), len(want), extra[:3], missing[:3])
