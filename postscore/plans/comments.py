@@ -78,3 +78,25 @@ SELECT lower(subreddit) AS forum, CAST(to_timestamp(created_utc) AS DATE) AS day
        count(*) FILTER (WHERE body IN ('[deleted]', '[removed]')) AS n_removed
 FROM c WHERE created_utc IS NOT NULL GROUP BY ALL
 """
+
+NORMALIZED_COMMENTS_SQL = """
+SELECT 'reddit' AS source, 'comment' AS type, author.name AS author_id, author.name AS author_name,
+       author.name AS author_username,
+       strftime(make_timestamp(CAST(floor(created_utc * 1000) AS BIGINT) * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS created_at,
+       body AS text, 'redditcomment_' || id AS document_id, [NULL, NULL]::DOUBLE[] AS location
+FROM comment_feed
+"""
+
+FIRST_DELIVERY_PER_COMMENT_SQL = """
+SELECT id, arg_min(body, received_at) AS body, arg_min(author.name, received_at) AS author_name,
+       arg_min(created_utc, received_at) AS created_utc, arg_min(subreddit, received_at) AS subreddit,
+       min(received_at) AS received_at, count(*) AS n_deliveries
+FROM comment_feed GROUP BY id
+"""
+
+FORUM_BODIES_SQL = """
+SELECT body AS value FROM comment_feed
+WHERE lower(subreddit) = lower((SELECT json_extract_string(kwargs, '$.subreddit_name') FROM producer_config
+                               WHERE name = 'reddit_comments'))
+  AND body IS NOT NULL
+"""

@@ -190,3 +190,78 @@ FROM (SELECT source, author_id, count(*) AS n_fake FROM posts
       WHERE class = 'FAKE' AND author_id IS NOT NULL GROUP BY ALL)
 ORDER BY rank LIMIT 20
 """
+
+SCORE_DISTRIBUTION_BY_DAY_SQL = LATEST_POSTS_CTE + """
+SELECT CAST(msg_time AS DATE) AS day, source, count(*) AS n_posts, avg(p) AS mean_p,
+       count(*) FILTER (WHERE class = 'FAKE') / count(*) AS fake_share
+FROM posts GROUP BY ALL
+"""
+
+GEO_GRID_SQL = """
+WITH decoded AS (
+    SELECT msg_partition, msg_offset, msg_time,
+           json_extract_string(j, '$.document_id') AS document_id, json_extract_string(j, '$.class') AS class,
+           CASE WHEN json_type(j, '$.location') = 'ARRAY' THEN TRY_CAST(json_extract(j, '$.location') AS DOUBLE[]) END AS location
+    FROM (SELECT *, TRY_CAST(value AS JSON) AS j FROM prediction_messages) WHERE json_type(j) = 'OBJECT'
+), posts AS (
+    SELECT * FROM decoded WHERE document_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+)
+SELECT CAST(floor(location[1]) AS INTEGER) AS cell_lon, CAST(floor(location[2]) AS INTEGER) AS cell_lat,
+       count(*) AS n_posts, count(*) FILTER (WHERE class = 'FAKE') AS n_fake
+FROM posts WHERE location[1] IS NOT NULL AND location[2] IS NOT NULL GROUP BY ALL
+"""
+
+LATEST_PREDICTIONS_SQL = """
+WITH decoded AS (
+    SELECT msg_partition, msg_offset, msg_time,
+           json_extract_string(j, '$.document_id') AS document_id, json_extract_string(j, '$.class') AS class,
+           TRY_CAST(json_extract(j, '$.prediction') AS DOUBLE) AS prediction,
+           TRY_CAST(json_extract(j, '$.probability.values[1]') AS DOUBLE) AS probability
+    FROM (SELECT *, TRY_CAST(value AS JSON) AS j FROM prediction_messages) WHERE json_type(j) = 'OBJECT'
+)
+SELECT document_id, class, prediction, probability, msg_time FROM decoded WHERE document_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+"""
+
+TOP_TERMS_BY_CLASS_SQL = """
+WITH decoded AS (
+    SELECT msg_partition, msg_offset, msg_time,
+           json_extract_string(j, '$.document_id') AS document_id, json_extract_string(j, '$.class') AS class,
+           json_extract_string(j, '$.text') AS text
+    FROM (SELECT *, TRY_CAST(value AS JSON) AS j FROM prediction_messages) WHERE json_type(j) = 'OBJECT'
+), posts AS (
+    SELECT * FROM decoded WHERE document_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+), terms AS (
+    SELECT DISTINCT document_id, class, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term
+    FROM posts WHERE class IN ('FAKE', 'REAL') AND text IS NOT NULL
+), counts AS (
+    SELECT class, term, count(*) AS n_posts FROM terms, (SELECT stop_words AS sw FROM model_versions WHERE model_id = 'prod_m3')
+    WHERE NOT list_contains(sw, term) GROUP BY ALL
+)
+SELECT class, CAST(rank AS INTEGER) AS rank, term, n_posts FROM (
+    SELECT *, row_number() OVER (PARTITION BY class ORDER BY n_posts DESC, term) AS rank FROM counts
+) WHERE rank <= 25
+"""
+
+PREDICTION_AUDIT_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_partition, msg_offset) *, TRY_CAST(value AS JSON) AS j FROM prediction_messages),
+d AS (
+    SELECT msg_partition, msg_offset, json_extract_string(j, '$.document_id') AS document_id,
+           json_extract_string(j, '$.class') AS class, TRY_CAST(json_extract(j, '$.prediction') AS DOUBLE) AS prediction,
+           json_extract(j, '$.probability') AS prob,
+           TRY_CAST(json_extract(j, '$.probability.values') AS DOUBLE[]) AS vals
+    FROM m WHERE json_type(j) = 'OBJECT'
+), issues AS (
+    SELECT *, unnest([
+        CASE WHEN prob IS NULL OR json_type(prob) = 'NULL' OR vals IS NULL OR len(vals) <> 2 OR vals[1] IS NULL OR vals[2] IS NULL
+                  OR abs(vals[1] + vals[2] - 1.0) > 1e-9 THEN 'bad_probability' END,
+        CASE WHEN class IS DISTINCT FROM (CASE WHEN isnan(prediction) OR prediction <> 0 THEN 'FAKE' ELSE 'REAL' END)
+             THEN 'bad_class' END,
+        CASE WHEN len(vals) = 2 AND NOT coalesce(prediction = (CASE WHEN vals[2] > 0.5 THEN 1.0 ELSE 0.0 END), false)
+             THEN 'bad_prediction' END
+    ]) AS issue FROM d
+)
+SELECT msg_partition, msg_offset, document_id, issue FROM issues WHERE issue IS NOT NULL
+"""

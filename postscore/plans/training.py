@@ -24,7 +24,17 @@ from postscore.operators.model import (
     production_estimator,
     train_classifier,
 )
-from postscore.plans.common import CANDIDATE_MODEL, PRODUCTION_MODEL, model_ids, run_store, stored_model, valid_documents
+from postscore.plans.common import (
+    BARE_SCORING_SQL,
+    CAND_SCORING_SQL,
+    CANDIDATE_MODEL,
+    PROD_SCORING_SQL,
+    PRODUCTION_MODEL,
+    model_ids,
+    run_store,
+    stored_model,
+    valid_documents,
+)
 from postscore.sources.tables import read_table
 
 HOLDOUT_MODULUS = 5
@@ -273,3 +283,47 @@ tok AS (
 SELECT term, CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS term_index, tf, df
 FROM c ORDER BY tf DESC, term LIMIT 10000
 """
+
+SCORED_POSTS_CTE = """
+WITH labelled AS (SELECT DISTINCT ON (post_id) * FROM training_posts WHERE text IS NOT NULL AND label IS NOT NULL),
+scoring_input AS (SELECT post_id AS row_key, text, label FROM labelled),
+"""
+
+CONFUSION_MATRIX_SQL = SCORED_POSTS_CTE + PROD_SCORING_SQL + "," + CAND_SCORING_SQL + "," + BARE_SCORING_SQL + """,
+s AS (
+    SELECT 'prod_m3' AS model_id, * FROM scores_prod_m3 UNION ALL SELECT 'cand_m4', * FROM scores_cand_m4
+    UNION ALL SELECT 'bare_m0', * FROM scores_bare_m0
+)
+SELECT s.model_id, i.label, CASE WHEN s.p > s.threshold THEN 1.0 ELSE 0.0 END AS prediction, count(*) AS n_rows
+FROM scoring_input i JOIN s USING (row_key) GROUP BY ALL
+"""
+
+CALIBRATION_SQL = SCORED_POSTS_CTE + PROD_SCORING_SQL + """
+SELECT CAST(least(floor(s.p * 10), 9) AS INTEGER) AS bin, count(*) AS n_rows, avg(s.p) AS mean_p,
+       avg(CASE WHEN i.label = 1.0 THEN 1.0 ELSE 0.0 END) AS fake_rate
+FROM scoring_input i JOIN scores_prod_m3 s USING (row_key) GROUP BY ALL
+"""
+
+PRODUCTION_QUALITY_SQL = SCORED_POSTS_CTE + PROD_SCORING_SQL + """,
+z AS (SELECT i.label, s.p, ln(s.p / (1 - s.p)) AS z FROM scoring_input i JOIN scores_prod_m3 s USING (row_key)),
+ranked AS (SELECT *, rank() OVER (ORDER BY z) + (count(*) OVER (PARTITION BY z) - 1) / 2.0 AS r FROM z)
+SELECT count(*) AS n, count(*) FILTER (WHERE label = 1.0) AS n_fake,
+       (sum(r) FILTER (WHERE label = 1.0) - count(*) FILTER (WHERE label = 1.0) * (count(*) FILTER (WHERE label = 1.0) + 1) / 2.0)
+         / (count(*) FILTER (WHERE label = 1.0) * count(*) FILTER (WHERE label = 0.0)) AS auc,
+       avg(CASE WHEN (p > 0.5) = (label = 1.0) THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(-ln(greatest(CASE WHEN label = 1.0 THEN p ELSE 1 - p END, 1e-15))) AS log_loss
+FROM ranked
+"""
+
+TERM_LOG_ODDS_SQL = """
+WITH labelled AS (SELECT DISTINCT ON (post_id) * FROM training_posts WHERE text IS NOT NULL AND label IS NOT NULL),
+totals AS (SELECT count(*) FILTER (WHERE label = 1.0) AS f, count(*) FILTER (WHERE label = 0.0) AS r FROM labelled),
+t AS (SELECT DISTINCT post_id, label, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM labelled),
+c AS (
+    SELECT term, count(*) AS n_rows, count(*) FILTER (WHERE label = 1.0) AS n_fake, count(*) FILTER (WHERE label = 0.0) AS n_real
+    FROM t WHERE term NOT IN ('http', 'https', 'amp', 'rt', 't', 'c', 'the') GROUP BY term HAVING count(*) >= 20
+)
+SELECT term, n_fake, n_real,
+       ln((n_fake + 1) / (totals.f - n_fake + 1)) - ln((n_real + 1) / (totals.r - n_real + 1)) AS log_odds
+FROM c, totals
+"""
