@@ -19,7 +19,8 @@ from postscore.operators.rules import filter_subreddit, filter_tweets, load_rule
 from postscore.operators.snapshots import read_current, upsert_latest
 from postscore.operators.wire import decode_documents, decode_predictions
 from postscore.plans.comments import forum_kwargs
-from postscore.plans.common import PRODUCTION_MODEL, state_dir, stored_model
+from postscore.plans.tweets import MATCHED_TWEET_DOCUMENTS_SQL
+from postscore.plans.common import DECODED_MESSAGES_CTE, PROD_SCORING_SQL, PRODUCTION_MODEL, state_dir, stored_model
 from postscore.schemas import DOCUMENT_COLUMNS, PREDICTION_COLUMNS, RESULT_COLUMNS
 from postscore.session import run_dir
 from postscore.sources.feeds import FeedContext, read_feeds
@@ -321,3 +322,161 @@ def score_landed_folder(spark: SparkSession, tables_dir: str, landed: str, run:
 
 def read_results(run: RunFolders) -> DataFrame:
     return _read_results(run, "results")
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+_SCORED_MESSAGES = """
+WITH messages AS (SELECT row_number() OVER () AS row_key, * FROM document_messages),
+""" + DECODED_MESSAGES_CTE + """,
+scoring_input AS (SELECT * FROM decoded WHERE is_object AND text IS NOT NULL),
+""" + PROD_SCORING_SQL
+
+_RESULT_SELECT = """
+SELECT source, type, author_id, author_name, author_username,
+       CASE WHEN s.p > s.threshold THEN 'FAKE' ELSE 'REAL' END AS class, created_at,
+       CASE WHEN s.p > s.threshold THEN 1.0 ELSE 0.0 END AS prediction, text, document_id, location,
+       s.p AS probability
+"""
+
+SCORED_RESULTS_SQL = _SCORED_MESSAGES + _RESULT_SELECT + """
+FROM scoring_input i JOIN scores_prod_m3 s USING (row_key)
+"""
+
+SCORED_PREDICTIONS_SQL = _SCORED_MESSAGES + """
+SELECT source, type, author_id, author_name, author_username, created_at, text, document_id, location,
+       {'type': 1::BIGINT, 'values': [1 - s.p, s.p]} AS probability,
+       CASE WHEN s.p > s.threshold THEN 1.0 ELSE 0.0 END AS prediction,
+       CASE WHEN s.p > s.threshold THEN 'FAKE' ELSE 'REAL' END AS class
+FROM scoring_input i JOIN scores_prod_m3 s USING (row_key)
+"""
+
+SEARCH_INDEX_SQL = _SCORED_MESSAGES + _RESULT_SELECT + """
+FROM scoring_input i JOIN scores_prod_m3 s USING (row_key)
+WHERE document_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+"""
+
+RESULTS_ARCHIVE_SQL = _SCORED_MESSAGES + _RESULT_SELECT + """, CAST(msg_time AS DATE) AS day
+FROM scoring_input i JOIN scores_prod_m3 s USING (row_key)
+"""
+
+FLAT_RESULTS_SQL = """
+WITH m AS (SELECT *, TRY_CAST(value AS JSON) AS j FROM prediction_messages)
+SELECT json_extract_string(j, '$.source') AS source, json_extract_string(j, '$.type') AS type,
+       json_extract_string(j, '$.author_id') AS author_id, json_extract_string(j, '$.author_name') AS author_name,
+       json_extract_string(j, '$.author_username') AS author_username, json_extract_string(j, '$.class') AS class,
+       json_extract_string(j, '$.created_at') AS created_at, TRY_CAST(json_extract(j, '$.prediction') AS DOUBLE) AS prediction,
+       json_extract_string(j, '$.text') AS text, json_extract_string(j, '$.document_id') AS document_id,
+       CASE WHEN json_type(j, '$.location') = 'ARRAY' THEN TRY_CAST(json_extract(j, '$.location') AS DOUBLE[]) END AS location,
+       TRY_CAST(json_extract(j, '$.probability.values[1]') AS DOUBLE) AS probability
+FROM m WHERE json_type(j) = 'OBJECT'
+"""
+
+LATE_POSTS_SQL = """
+WITH messages AS (SELECT * FROM document_messages),
+""" + DECODED_MESSAGES_CTE + """
+SELECT msg_partition, msg_offset, document_id,
+       (epoch_us(msg_time) - epoch_us(strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ')::TIMESTAMPTZ)) / 1e6 AS delay_s
+FROM decoded
+WHERE is_object AND text IS NOT NULL
+  AND regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z')
+  AND try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL
+  AND (epoch_us(msg_time) - epoch_us(strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ')::TIMESTAMPTZ)) / 1e6 > 3600
+"""
+
+DOCUMENT_PREDICTION_PAIRS_SQL = """
+WITH d AS (
+    SELECT json_extract_string(j, '$.document_id') AS document_id, msg_time AS doc_msg_time
+    FROM (SELECT *, TRY_CAST(value AS JSON) AS j FROM document_messages)
+    WHERE json_type(j) = 'OBJECT' AND json_extract_string(j, '$.text') IS NOT NULL
+      AND json_extract_string(j, '$.document_id') IS NOT NULL
+), p AS (
+    SELECT json_extract_string(j, '$.document_id') AS document_id, msg_time AS pred_msg_time,
+           json_extract_string(j, '$.class') AS class
+    FROM (SELECT *, TRY_CAST(value AS JSON) AS j FROM prediction_messages)
+    WHERE json_type(j) = 'OBJECT' AND json_extract_string(j, '$.document_id') IS NOT NULL
+)
+SELECT d.document_id, d.doc_msg_time, p.pred_msg_time, p.class
+FROM d JOIN p ON d.document_id = p.document_id
+ AND p.pred_msg_time >= d.doc_msg_time AND p.pred_msg_time <= d.doc_msg_time + INTERVAL 10 MINUTE
+"""
+
+FIRST_DOCUMENTS_SQL = """
+WITH messages AS (SELECT * FROM document_messages),
+""" + DECODED_MESSAGES_CTE + """
+SELECT msg_partition, msg_offset, source, type, author_id, author_name, author_username, created_at, text,
+       document_id, location
+FROM decoded WHERE is_object AND text IS NOT NULL AND document_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY msg_time, msg_partition, msg_offset) = 1
+"""
+
+HOURLY_CLASS_COUNTS_SQL = """
+WITH m AS (SELECT *, TRY_CAST(value AS JSON) AS j FROM prediction_messages),
+d AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, msg_time) AS window_start,
+           CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.source') END AS source,
+           CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.class') END AS class
+    FROM m
+)
+SELECT window_start, source, class, count(*) AS n FROM d GROUP BY ALL
+"""
+
+FAKE_SHARE_ALERTS_SQL = """
+WITH m AS (SELECT *, TRY_CAST(value AS JSON) AS j FROM prediction_messages),
+w AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, msg_time) AS window_start, json_extract_string(j, '$.source') AS source,
+           count(*) AS n, count(*) FILTER (WHERE json_extract_string(j, '$.class') = 'FAKE') AS n_fake
+    FROM m WHERE json_type(j) = 'OBJECT' AND json_extract_string(j, '$.source') IS NOT NULL GROUP BY ALL
+)
+SELECT window_start, source, n, n_fake, n_fake / n AS share FROM w WHERE n >= 20 AND n_fake / n > 0.35
+"""
+
+BURST_SESSIONS_SQL = """
+WITH r AS (
+    SELECT data.author_id AS author_id, received_at,
+           lag(received_at) OVER (PARTITION BY data.author_id ORDER BY received_at) AS prev
+    FROM tweet_payloads WHERE data.author_id IS NOT NULL
+), s AS (
+    SELECT *, sum(CASE WHEN prev IS NULL OR received_at - prev > INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY author_id ORDER BY received_at ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM r
+)
+SELECT author_id, min(received_at) AS session_start, max(received_at) + INTERVAL 10 MINUTE AS session_end,
+       count(*) AS n_tweets
+FROM s GROUP BY author_id, session_no HAVING count(*) >= 5
+"""
+
+FORUM_DOCUMENTS_SQL = """
+SELECT 'reddit' AS source, 'comment' AS type, author.name AS author_id, author.name AS author_name,
+       author.name AS author_username,
+       strftime(make_timestamp(CAST(floor(created_utc * 1000) AS BIGINT) * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS created_at,
+       body AS text, 'redditcomment_' || id AS document_id, [NULL, NULL]::DOUBLE[] AS location
+FROM comment_feed
+WHERE lower(subreddit) = lower((SELECT json_extract_string(kwargs, '$.subreddit_name') FROM producer_config
+                               WHERE name = 'reddit_comments'))
+"""
+
+CONFIGURED_FEEDS_SQL = "SELECT * FROM (" + MATCHED_TWEET_DOCUMENTS_SQL + ") UNION ALL SELECT * FROM (" + FORUM_DOCUMENTS_SQL + ")"
+
+FEED_RESULTS_SQL = """
+WITH feed_docs AS (""" + CONFIGURED_FEEDS_SQL + """),
+scoring_input AS (SELECT row_number() OVER () AS row_key, * FROM feed_docs WHERE text IS NOT NULL),
+""" + PROD_SCORING_SQL + _RESULT_SELECT + """
+FROM scoring_input i JOIN scores_prod_m3 s USING (row_key)
+"""
+
+RULE_WINDOW_COUNTS_SQL = """
+WITH tweets AS (
+    SELECT received_at, data.lang AS lang, data.is_retweet AS rt, data.is_reply AS rp,
+           regexp_extract_all(lower(data.text), '[a-z0-9_]+') AS tokens
+    FROM tweet_payloads
+)
+SELECT time_bucket(INTERVAL 15 MINUTE, t.received_at) AS window_start, r.id AS rule_id, r.tag, count(*) AS n_tweets
+FROM tweets t JOIN stream_rules r
+  ON t.tokens IS NOT NULL
+ AND list_has_any(t.tokens, list_transform(r.any_terms, lambda x: lower(x)))
+ AND (r.lang IS NULL OR r.lang = t.lang)
+ AND NOT (r.exclude_retweets AND coalesce(t.rt, false))
+ AND NOT (r.exclude_replies AND coalesce(t.rp, false))
+GROUP BY ALL
+"""

@@ -57,7 +57,9 @@ def _norm(v):
 
 def _key(row):
     """The row with floats blanked, so rows can be paired before floats are compared with a tolerance."""
-    return tuple("<f>" if isinstance(x, float) else x for x in row)
+    if isinstance(row, tuple):
+        return tuple(_key(x) for x in row)
+    return "<f>" if isinstance(row, float) else row
 
 
 def rows_of(df: pd.DataFrame, columns) -> list:
@@ -66,6 +68,8 @@ def rows_of(df: pd.DataFrame, columns) -> list:
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
