@@ -288,3 +288,35 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "rawPre
         rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
     )
     return float(evaluator.evaluate(scored))
+
+
+def classify_many(df: DataFrame, models: dict[str, Transformer]) -> DataFrame:
+    """Score rows with several models in one pass.
+
+    The pipelines are chained in a single projection over one scan; each
+    model's output lands in a ``scores`` array of {model_id, probability
+    (P(FAKE)), prediction, class}, one entry per model, in the given order.
+    Expand it with ``explode_outer``: a plain explode makes the optimizer
+    infer a size filter that can run the models before the rows without
+    text are filtered out.
+    """
+    current = df
+    entries = []
+    for i, (model_id, model) in enumerate(models.items()):
+        scored = classify(current, model)
+        p, pred, cls = f"__p{i}", f"__prediction{i}", f"__class{i}"
+        current = scored.select(
+            *current.columns,
+            F.get(F.col("probability.values"), 1).alias(p),
+            F.col("prediction").alias(pred),
+            F.col("class").alias(cls),
+        )
+        entries.append(
+            F.struct(
+                F.lit(model_id).alias("model_id"),
+                F.col(p).alias("probability"),
+                F.col(pred).alias("prediction"),
+                F.col(cls).alias("class"),
+            )
+        )
+    return current.select(*df.columns, F.array(*entries).alias("scores"))

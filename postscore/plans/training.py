@@ -20,6 +20,7 @@ from postscore.operators.model import (
     TrainingSettings,
     area_under_roc,
     classify,
+    classify_many,
     fit_vocabulary as fit_terms,
     production_estimator,
     train_classifier,
@@ -186,15 +187,16 @@ def evaluate_production_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def confusion_matrix_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Confusion counts (label x prediction) of every stored model version on the labelled posts."""
-    parts = []
-    for model_id in model_ids(spark, tables_dir):
-        scored = _scored_posts(spark, tables_dir, model_id)
-        parts.append(scored.groupBy("label", "prediction").agg(F.count("*").alias("n_rows")).withColumn("model_id", F.lit(model_id)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model_id", "label", "prediction", "n_rows")
+    """Confusion counts (label x prediction) of every stored model version on the labelled posts.
+
+    All models score each post in one pass; the counts are one aggregation.
+    """
+    models = {m: stored_model(spark, tables_dir, m) for m in model_ids(spark, tables_dir)}
+    posts = labelled_posts(spark, tables_dir).select("post_id", "text", "label")
+    scores = classify_many(posts, models).select("label", F.explode_outer("scores").alias("s"))
+    return scores.groupBy(F.col("s.model_id").alias("model_id"), "label", F.col("s.prediction").alias("prediction")).agg(
+        F.count("*").alias("n_rows")
+    )
 
 
 def calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
