@@ -90,9 +90,12 @@ def is_json_object(value: Column | str) -> Column:
     text, arrays and scalars.
 
     Parsed with the same reader as the decoders, so an object holding a bare
-    NaN (as written for a NaN prediction) counts as an object.
+    NaN (as written for a NaN prediction) counts as an object.  The reader
+    keeps no fields: it only reports, through the corrupt-record column,
+    text that is not one object.
     """
-    return F.from_json(_col(value), "map<string,string>").isNotNull()
+    probe = F.from_json(_col(value), "struct<__corrupt:string>", {"columnNameOfCorruptRecord": "__corrupt"})
+    return F.coalesce(probe.isNotNull() & probe["__corrupt"].isNull(), F.lit(False))
 
 
 def fake_probability(values: Column | str) -> Column:
