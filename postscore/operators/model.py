@@ -123,11 +123,9 @@ class ModelStore:
     def path(self, model_id: str) -> str:
         return f"{self.root}/{model_id}"
 
-    def save(self, model_id: str, model: PipelineModel, overwrite: bool = False) -> str:
-        writer = model.write()
-        if overwrite:
-            writer = writer.overwrite()
-        writer.save(self.path(model_id))
+    def save(self, model_id: str, model: PipelineModel) -> str:
+        """Save under the id; an id already present is an error, never overwritten."""
+        model.write().save(self.path(model_id))
         return self.path(model_id)
 
     def load(self, model_id: str) -> PipelineModel:
@@ -135,7 +133,7 @@ class ModelStore:
 
     def publish(self, spark: SparkSession, versions: DataFrame, terms: DataFrame, model_id: str) -> str:
         """Build a stored model version as a pipeline and save it under its id."""
-        return self.save(model_id, build_pipeline(spark, load_spec(versions, terms, model_id)), overwrite=True)
+        return self.save(model_id, build_pipeline(spark, load_spec(versions, terms, model_id)))
 
 
 def check_input(df: DataFrame) -> None:

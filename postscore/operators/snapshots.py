@@ -83,3 +83,22 @@ def upsert_latest(
     if fmt != "parquet":
         reader = reader.schema(latest.schema)
     return reader.load(target)
+
+
+def replace_groups(updates: DataFrame, root: str, column: str) -> DataFrame:
+    """Write a new snapshot in which every ``column`` value present in ``updates``
+    is replaced by the update's rows, and rows of other values are carried over.
+
+    Nothing is deleted: older snapshots stay as they were.
+    """
+    spark = updates.sparkSession
+    existing = read_current(spark, root, schema=None)
+    merged = updates
+    if existing is not None:
+        replaced = updates.select(column).distinct()
+        kept = existing.select(*updates.columns).join(F.broadcast(replaced), column, "left_anti")
+        merged = updates.unionByName(kept)
+    seen, _ = snapshots(spark, root)
+    target = f"{root.rstrip('/')}/v={(seen[-1] + 1) if seen else 0}"
+    merged.write.partitionBy(column).parquet(target)
+    return spark.read.parquet(target)

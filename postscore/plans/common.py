@@ -28,8 +28,13 @@ def state_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
-    """The store that holds the stored model versions of one tables folder."""
-    return ModelStore(state_dir(spark, tables_dir, "models"))
+    """The store for this application's pipelines built from one tables folder.
+
+    Each application publishes into its own folder, so a running job never
+    sees a model replaced underneath it and nothing is overwritten.
+    """
+    app = spark.sparkContext.applicationId
+    return ModelStore(f"{state_dir(spark, tables_dir, 'models')}/{app}")
 
 
 def run_store(spark: SparkSession, label: str) -> ModelStore:
@@ -44,7 +49,7 @@ def stored_model(spark: SparkSession, tables_dir: str, model_id: str) -> Pipelin
     and saves it to the store; every use then loads the saved pipeline.
     """
     store = model_store(spark, tables_dir)
-    key = (spark.sparkContext.applicationId, store.path(model_id))
+    key = store.path(model_id)
     if key not in _loaded:
         store.publish(spark, read_table(spark, tables_dir, "model_versions"), read_table(spark, tables_dir, "model_terms"), model_id)
         _loaded[key] = store.load(model_id)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postscore.functions.columns import is_json_object, parse_iso_instant, seconds_between
 from postscore.functions.text import DEFAULT_STOP_WORDS, code_points, model_tokens
 from postscore.operators.model import classify, classify_many, load_spec
+from postscore.operators.snapshots import replace_groups
 from postscore.operators.wire import decode_documents as decode
 from postscore.operators.wire import decode_predictions, distinct_messages, quarantine
 from postscore.plans.common import (
@@ -81,23 +82,21 @@ def score_with_candidate_model(spark: SparkSession, tables_dir: str) -> DataFram
 def rescore_documents_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill every stored model's score table from the whole topic history.
 
-    All models score the messages in one pass over one scan, and one write
-    replaces their partitions of the score table (partitioned by model_id,
-    dynamic partition overwrite), leaving partitions of other models untouched.
+    All models score the messages in one pass over one scan.  The score table
+    is kept as snapshots partitioned by model_id: the new snapshot holds the
+    fresh scores of the rescored models and carries over the rows of any other
+    model untouched.
     """
     table = state_dir(spark, tables_dir, "document_scores")
     ids = model_ids(spark, tables_dir)
     models = {m: stored_model(spark, tables_dir, m) for m in ids}
     docs = valid_documents(spark, tables_dir).select(*KEY, "document_id", "text")
     scores = classify_many(docs, models).select(*KEY, "document_id", F.explode_outer("scores").alias("s"))
-    rows = scores.select(*KEY, "document_id", "s.probability", "s.prediction", "s.class", "s.model_id")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model_id")
-        .parquet(table)
+    rows = scores.select(
+        *KEY, F.col("s.model_id").alias("model_id"), "document_id", "s.probability", "s.prediction", "s.class"
     )
-    out = spark.read.parquet(table)
+    out = replace_groups(rows, table, "model_id")
+    # A model partition in the table may be one this run did not rescore (a retired model).
     return out.where(F.col("model_id").isin(ids)).select(
         *KEY, "model_id", "document_id", "probability", "prediction", "class"
     )

@@ -304,7 +304,7 @@ def fake_share_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     if current is None:
         return spark.createDataFrame([], "window_start timestamp, source string, n bigint, n_fake bigint, share double")
     found = stateful.alerts(current)
-    found.write.mode("overwrite").parquet(run.table("alerts"))
+    found.write.parquet(run.table("alerts"))
     return spark.read.parquet(run.table("alerts"))
 
 

@@ -53,3 +53,24 @@ def test_components_single_group(spark):
     df = spark.createDataFrame([(f"n{i}", f"i{i // 2}") for i in range(10)] + [(f"n{i}", f"j{(i + 1) // 2}") for i in range(10)], "n string, i string")
     got = connected_components(df, "n", "i", 3).select(F.countDistinct("group_id")).first()[0]
     assert got == 1
+
+
+def test_upsert_keeps_latest_and_inserts_new(spark, tmp_path):
+    from postscore.operators.snapshots import upsert_latest
+
+    root = str(tmp_path / "table")
+    first = spark.createDataFrame([("a", 1, "old"), ("b", 1, "b1")], "k string, t int, v string")
+    upsert_latest(first, root, key="k", order=["t"])
+    second = spark.createDataFrame([("a", 2, "new"), ("c", 1, "c1"), ("b", 0, "stale")], "k string, t int, v string")
+    got = {r["k"]: r["v"] for r in upsert_latest(second, root, key="k", order=["t"]).collect()}
+    assert got == {"a": "new", "b": "b1", "c": "c1"}
+
+
+def test_replace_groups_leaves_other_groups(spark, tmp_path):
+    from postscore.operators.snapshots import replace_groups
+
+    root = str(tmp_path / "scores")
+    replace_groups(spark.createDataFrame([(1, "m1", 0.1), (1, "m2", 0.2)], "id int, model string, p double"), root, "model")
+    out = replace_groups(spark.createDataFrame([(1, "m1", 0.9)], "id int, model string, p double"), root, "model")
+    got = sorted((r["model"], r["p"]) for r in out.collect())
+    assert got == [("m1", 0.9), ("m2", 0.2)]
