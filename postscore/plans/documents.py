@@ -193,7 +193,7 @@ def term_contributions_per_document(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty most frequent model tokens across distinct valid messages.
 
-    Counts are exact (which the approximate contract allows); the term count
+    Counts are exact, which an approximate top-k may always return; the term count
     is combined per task before the shuffle, and the top fifty is a bounded take.
     """
     docs = valid_documents(spark, tables_dir).select(model_tokens(F.col("text"), DEFAULT_STOP_WORDS).alias("tokens"))
