@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from postscore.functions.columns import utc_date
 from postscore.functions.text import model_tokens
 from postscore.operators.model import load_spec
-from postscore.operators.wire import decode_predictions, distinct_messages
+from postscore.operators.wire import decode_predictions as decode_prediction_values
+from postscore.operators.wire import distinct_messages
 from postscore.operators.snapshots import upsert_latest
 from postscore.plans.common import PRODUCTION_MODEL, fake_share, posts, state_dir
+from postscore.schemas import PREDICTION_COLUMNS
 from postscore.sources.tables import read_table
 
 SAMPLE_SIZE = 100
@@ -117,6 +119,16 @@ def top_terms_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("class", F.col("rank").cast("int"), "term", "n_posts")
 
 
+def decode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct prediction message decoded, the probability kept as a {type, values} struct.
+
+    A value that is null or not a JSON object gives all fields null.
+    """
+    msgs = distinct_messages(read_table(spark, tables_dir, "prediction_messages"))
+    decoded = decode_prediction_values(msgs, keep=["msg_partition", "msg_offset"])
+    return decoded.select("msg_partition", "msg_offset", *PREDICTION_COLUMNS)
+
+
 def latest_prediction_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest prediction per document, merged into the compacted predictions table."""
     p = posts(spark, tables_dir, ("class", "prediction"))
@@ -129,7 +141,7 @@ def latest_prediction_per_document(spark: SparkSession, tables_dir: str) -> Data
 def audit_prediction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction messages whose label, prediction and probability contradict each other."""
     msgs = distinct_messages(read_table(spark, tables_dir, "prediction_messages"))
-    d = decode_predictions(msgs, keep=["msg_partition", "msg_offset"]).where("is_object")
+    d = decode_prediction_values(msgs, keep=["msg_partition", "msg_offset"]).where("is_object")
     values = F.col("probability")["values"]
     two = F.size(values) == 2
     p0, p1 = F.get(values, 0), F.get(values, 1)
@@ -265,3 +277,21 @@ d AS (
 )
 SELECT msg_partition, msg_offset, document_id, issue FROM issues WHERE issue IS NOT NULL
 """
+
+DECODED_PREDICTIONS_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_partition, msg_offset) *, TRY_CAST(value AS JSON) AS v FROM prediction_messages),
+o AS (SELECT *, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j FROM m)
+SELECT msg_partition, msg_offset,
+       json_extract_string(j, '$.source') AS source, json_extract_string(j, '$.type') AS type,
+       json_extract_string(j, '$.author_id') AS author_id, json_extract_string(j, '$.author_name') AS author_name,
+       json_extract_string(j, '$.author_username') AS author_username, json_extract_string(j, '$.created_at') AS created_at,
+       json_extract_string(j, '$.text') AS text, json_extract_string(j, '$.document_id') AS document_id,
+       CASE WHEN json_type(j, '$.location') = 'ARRAY' THEN TRY_CAST(json_extract(j, '$.location') AS DOUBLE[]) END AS location,
+       CASE WHEN json_type(j, '$.probability') = 'OBJECT' THEN {
+           'type': TRY_CAST(json_extract(j, '$.probability.type') AS BIGINT),
+           'values': CASE WHEN json_type(j, '$.probability.values') = 'ARRAY'
+                          THEN TRY_CAST(json_extract(j, '$.probability.values') AS DOUBLE[]) END} END AS probability,
+       TRY_CAST(json_extract(j, '$.prediction') AS DOUBLE) AS prediction,
+       json_extract_string(j, '$.class') AS class
+FROM o
+"""
