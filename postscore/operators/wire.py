@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postscore.functions.columns import fake_probability, is_json_object
 from postscore.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, PREDICTION_COLUMNS, PREDICTION_SCHEMA
@@ -23,9 +24,18 @@ LATEST_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 
 def _decode(df: DataFrame, schema, columns: Sequence[str], value: str, keep: Sequence[str] | None) -> DataFrame:
     passthrough = [c for c in (keep if keep is not None else df.columns) if c != "__parsed"]
-    obj = is_json_object(value)
-    parsed = F.from_json(F.col(value), schema)
-    out = df.select(*[F.col(c) for c in passthrough], F.when(obj, parsed).alias("__parsed"), obj.alias("is_object"))
+    # One parse serves most messages: a clean parse proves the text is an object.
+    # Only rows the parser flags (malformed text, or an object with a field of
+    # the wrong type) take the second, field-free object test.
+    with_flag = T.StructType(schema.fields + [T.StructField("__corrupt", T.StringType())])
+    parsed = F.from_json(F.col(value), with_flag, {"columnNameOfCorruptRecord": "__corrupt"})
+    out = df.select(*[F.col(c) for c in passthrough], F.col(value).alias("__value"), parsed.alias("__parsed"))
+    obj = (
+        F.when(F.col("__parsed").isNull(), F.lit(False))
+        .when(F.col("__parsed")["__corrupt"].isNull(), F.lit(True))
+        .otherwise(is_json_object(F.col("__value")))
+    )
+    out = out.select(*passthrough, F.when(obj, F.col("__parsed")).alias("__parsed"), obj.alias("is_object"))
     return out.select(*passthrough, *[F.col("__parsed")[c].alias(c) for c in columns], "is_object")
 
 
@@ -66,9 +76,10 @@ def quarantine(df: DataFrame, value: str = "value", keep: Sequence[str] | None =
 def latest_per_document(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per non-null document_id, the fields of its latest message.
 
-    Latest is the greatest (msg_time, msg_partition, msg_offset).  One hash
+    Latest is the greatest (msg_time, msg_partition, msg_offset).  One
     aggregation: the partial max_by runs before the shuffle, so each task sends
-    at most one row per document it has seen.
+    at most one row per document it has seen (sort-based, as the kept row is
+    a struct).
     """
     order = F.struct(*[F.col(c) for c in LATEST_ORDER])
     payload = F.struct(*[F.col(c) for c in [*LATEST_ORDER, *fields]])
