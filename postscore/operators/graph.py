@@ -1,12 +1,12 @@
-"""Connected components of accounts linked through shared items (e.g. identical texts).
-
-Min-label propagation on the bipartite graph account -- item: each round
-gives every item the least label among its accounts and every account the
-least label among its items.  Labels converge to the least account id of
-each component.  Each round is two partially aggregated min() shuffles, so
-a very popular item or a very active account never has to sit in one task
-whole; the labels are checkpointed each round to keep the plan short and
-to survive lost executors.
+"""Connected components of linked nodes, by alternating large and small stars.
+
+Every round hooks each node's neighbours to the least node it can see, so long
+chains shorten geometrically and the work ends in about log(n) rounds, each a
+few partially aggregated ``min`` shuffles and joins on narrow rows.  A very
+popular node is never gathered whole: its least neighbour comes from a map-side
+combined aggregate and its links are dealt out by the join, which Spark splits
+where it is skewed.  Each round's links are checkpointed, which keeps the plan
+short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,7 +16,41 @@ from pyspark.sql import functions as F
 
 from postscore.session import work_root
 
-MAX_ROUNDS = 100
+
+def _fingerprint(links: DataFrame) -> tuple:
+    row = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+    return row[0], row[1]
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of the two columns of ``links``.
+
+    The root is the least node of the component.  Links with a null end and
+    links of a node to itself join nothing and are left out.
+    """
+    work_root(links.sparkSession)  # makes sure a checkpoint folder is set
+    a, b = links.columns
+    stars = (
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    before = _fingerprint(stars)
+    while before[0]:
+        both = stars.select(F.col("u").alias("x"), F.col("v").alias("y")).union(stars.select("v", "u"))
+        least = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
+        large = both.join(least, "x").where("y > x").select(F.col("y").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = small.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        after = _fingerprint(stars)
+        if after == before:
+            break
+        before = after
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+        stars.select("v", "v").distinct()
+    )
 
 
 def connected_components(links: DataFrame, node: str, item: str, min_size: int = 1) -> DataFrame:
@@ -24,30 +58,13 @@ def connected_components(links: DataFrame, node: str, item: str, min_size: int =
 
     Returns (node, group_id, group_size) for nodes in components of at least
     ``min_size`` nodes; group_id is the component's least node (string order).
-    Only items shared by two or more nodes link anything, so the others are
-    dropped first.
+    Only items shared by two or more nodes link anything: each is a star around
+    its least node.
     """
-    spark = links.sparkSession
-    work_root(spark)  # makes sure a checkpoint folder is set
     pairs = links.select(F.col(node).alias("n"), F.col(item).alias("i")).where(F.col("n").isNotNull()).distinct()
-    shared = pairs.groupBy("i").agg(F.count("*").alias("k")).where(F.col("k") >= 2).select("i")
-    edges = pairs.join(shared, "i").checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        item_label = edges.join(labels, "n").groupBy("i").agg(F.min("label").alias("il"))
-        proposed = edges.join(item_label, "i").groupBy("n").agg(F.min("il").alias("nl"))
-        updated = (
-            labels.join(proposed, "n", "left")
-            .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        changed = updated.where("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size")).where(F.col("group_size") >= min_size)
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
+    hubs = pairs.groupBy("i").agg(F.min("n").alias("hub"), F.max("n").alias("last")).where("hub != last")
+    labels = component_roots(pairs.join(hubs, "i").select("n", "hub"))
+    sizes = labels.groupBy("root").agg(F.count("*").alias("group_size")).where(F.col("group_size") >= min_size)
+    return labels.join(sizes, "root").select(
+        F.col("node").alias(node), F.col("root").alias("group_id"), F.col("group_size").cast("bigint")
     )
