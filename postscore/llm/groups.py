@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -48,6 +49,15 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+#: Rows of a few numbers that every task may be sent, at most.
+SENT_ROWS = 200_000
+
+
+def join_few(texts: DataFrame, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join texts with checkpointed narrow ``rows``: sent to the texts if they are few, else shuffled."""
+    return texts.join(F.broadcast(rows) if rows.count() <= SENT_ROWS else rows, on, how)
+
+
 class Sets:
     """Disjoint sets over 0..n-1; the root of a set is its least member."""
 

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscore.llm import decontaminate, jaccard_join, quality_rules, sharding
+from postscore.llm import (
+    decontaminate,
+    jaccard_join,
+    language_model,
+    licenses,
+    line_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+    secrets,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +70,45 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def _fold(parts: int, fold: int):
+    """Whether a row is in one of ``parts`` folds that its id decides."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == fold
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of each document, their labels, and how freely the text may be reused."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def score_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document under a bigram model of six of seven folds."""
+    return language_model.score_texts(_table(spark, tables_dir, "documents"), held_out=_fold(7, 2))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document; labels are learned from two of three folds only."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    good = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    known = docs.where(~_fold(3, 1)).join(good.where(~_fold(3, 1)), "doc_id", "left")
+    return quality_model.score(docs, quality_model.train(known)).select(
+        "doc_id", _fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def cut_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the long lines that stand elsewhere too, and how many were cut."""
+    return line_dedup.dedup_lines(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "cut_lines", "text"
+    )
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of each document's tokens in training sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys, hexadecimal strings and random strings in each document, with their places."""
+    return secrets.secret_spans(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")

@@ -27,9 +27,14 @@ _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.u
 _STEP = [_U(int(x) | 1) for x in np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64)]
 
 
-def byte_table(separators: bytes) -> np.ndarray:
-    """Lookup table: separators become 0, A-Z lower case, other bytes themselves."""
-    table = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
+def byte_table(separators: bytes, lower: bool = True) -> np.ndarray:
+    """Lookup table: separators become 0, A-Z lower case if asked, other bytes themselves.
+
+    A byte 0 that is no separator takes the code that a separator has left free.
+    """
+    every = bytes(range(256))
+    table = np.frombuffer(every.lower() if lower else every, np.uint8).copy()
+    table[0] = separators[0]
     table[list(separators)] = 0
     return table
 
