@@ -31,8 +31,11 @@ MIN_BYTES = 40
 EDITS = 2
 #: Bytes of lines in one cell of a large block.
 CELL_BYTES = 1_000_000
-#: Pairs verified at once.
-PAIRS = 20_000
+#: Pairs listed at once, and pairs verified at once.
+LISTED = 2_000_000
+PAIRS = 50_000
+#: Bytes after which pairs that may still be alike are looked at more closely.
+GLANCE = 32
 
 LINES = byte_table(b"\n", lower=False)
 _U = np.uint64
@@ -63,36 +66,80 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
     return np.concatenate(keys), np.concatenate(lines)
 
 
-def within_edits(data: np.ndarray, one: np.ndarray, two: np.ndarray, edits: int) -> np.ndarray:
-    """Whether spans ``one`` and ``two`` (start, end in ``data``) are within ``edits`` of each other.
+def _differing(data: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans without the bytes they have in common at their start and at their end."""
+    one, two = one.copy(), two.copy()
+    for a, b in zip(one, two):
+        n = min(a[1] - a[0], b[1] - b[0])
+        differ = data[a[0] : a[0] + n] != data[b[0] : b[0] + n]
+        head = int(differ.argmax()) if differ.any() else n
+        a[0] += head
+        b[0] += head
+        n -= head
+        differ = data[a[1] - n : a[1]][::-1] != data[b[1] - n : b[1]][::-1]
+        tail = int(differ.argmax()) if n and differ.any() else n
+        a[1] -= tail
+        b[1] -= tail
+    return one, two
+
+
+def _walk(
+    data: np.ndarray, one: np.ndarray, two: np.ndarray, edits: int, steps: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """(alike, undecided) after the whole spans, or after ``steps`` bytes of them.
 
     Bit-parallel dynamic programming along the diagonal: bit 63 is the band's outer edge, and
-    each step moves the band by one byte of the second span.  Lengths differ by ``edits`` at most.
+    each step moves the band by one byte of the second span.  A pair is given up once its
+    distance can't come back within ``edits``.
     """
-    n, m = one[:, 1] - one[:, 0], two[:, 1] - two[:, 0]
+    like = np.zeros(len(one), bool)
     padded = np.concatenate([data, np.zeros(1, np.uint8)])
-    up = np.full(len(n), (2 ** (edits + 1) - 1) << (63 - edits), np.uint64)
-    down = np.zeros(len(n), np.uint64)
-    distance = np.full(len(n), edits, np.int64)
+    last = len(data)
+    pair = np.arange(len(one))
+    n, m = one[:, 1] - one[:, 0], two[:, 1] - two[:, 0]
+    first, second = one[:, 0], two[:, 0]
+    up = np.full(len(one), (2 ** (edits + 1) - 1) << (63 - edits), np.uint64)
+    down = np.zeros(len(one), np.uint64)
+    distance = np.minimum(n, edits)
     top = _U(1 << 63)
-    for j in range(int(m.max(initial=0))):
-        byte = padded[np.minimum(two[:, 0] + j, len(data))]
+    j = 0
+    while len(pair) and j != steps:
+        done = j >= m
+        # In the last row, the distance falls by one at most for each byte.
+        stay = ~done & (distance <= 2 * edits + np.maximum(m - n, 0))
+        if not stay.all():
+            like[pair[done]] = distance[done] <= edits
+            pair, n, m, first, second, up, down, distance = (
+                x[stay] for x in (pair, n, m, first, second, up, down, distance)
+            )
+            continue
+        byte = padded[second + j]
         same = np.zeros(len(n), np.uint64)
-        for k in range(-edits, edits + 1):
-            at = one[:, 0] + j + k
-            fits = (j + k >= 0) & (j + k < n) & (padded[np.clip(at, 0, len(data))] == byte)
+        for k in range(max(-edits, -j), edits + 1):
+            fits = (j + k < n) & (padded[np.minimum(first + (j + k), last)] == byte)
             same |= fits.astype(np.uint64) << _U(63 - edits + k)
         diagonal = (((same & up) + up) ^ up) | same | down
         plus, minus = down | ~(diagonal | up), diagonal & up
-        inside = j < m
-        along = j < n - edits
-        row = np.where(along, 0, 62 - (j - (n - edits))).clip(0, 63).astype(np.uint64)
-        step = np.where(
-            along, (diagonal & top) == 0, ((plus >> row) & _U(1)).astype(np.int64) - ((minus >> row) & _U(1)).astype(np.int64)
-        )
-        distance += np.where(inside, step, 0)
-        up, down = minus | ~((diagonal >> _U(1)) | plus), (diagonal >> _U(1)) & plus
-    return distance <= edits
+        beyond = j - (n - edits)
+        row = (62 - np.maximum(beyond, 0)).astype(np.uint64)
+        across = ((plus >> row) & _U(1)).astype(np.int64) - ((minus >> row) & _U(1)).astype(np.int64)
+        distance = distance + np.where(beyond < 0, (diagonal & top) == 0, across)
+        inner = diagonal >> _U(1)
+        up, down = minus | ~(inner | plus), inner & plus
+        j += 1
+    return like, pair
+
+
+def within_edits(data: np.ndarray, one: np.ndarray, two: np.ndarray, edits: int) -> np.ndarray:
+    """Whether spans ``one`` and ``two`` (start, end in ``data``) are within ``edits`` of each other.
+
+    Their lengths differ by ``edits`` at most.  Most pairs that aren't alike show it in their first
+    bytes; of the others, common starts and ends are left out.
+    """
+    like, open_ = _walk(data, one, two, edits, GLANCE)
+    if len(open_):
+        like[open_] = _walk(data, *_differing(data, one[open_], two[open_]), edits)[0]
+    return like
 
 
 def _send(parts: int, min_bytes: int, edits: int):
@@ -139,10 +186,16 @@ def _compare(edits: int):
         end = np.repeat(bounds[1:], np.diff(bounds))
         mixed = np.repeat(np.maximum.reduceat(side, bounds[:-1]), np.diff(bounds)) > 0
         linked = groups.Sets(len(size))
-        for apart in range(1, int(np.diff(bounds).max())):
-            a = np.flatnonzero(np.arange(len(size)) + apart < end)
+        row, largest, apart = np.arange(len(size)), int(np.diff(bounds).max()), 1
+        while apart < largest:
+            # Twice as many neighbours each time: what is linked by then isn't compared again.
+            row = row[row + apart < end[row]]
+            width = max(1, min(apart, LISTED // max(1, len(row)), largest - apart))
+            a = np.repeat(row, width)
+            b = a + np.tile(np.arange(apart, apart + width), len(row))
+            a, b = a[b < end[a]], b[b < end[a]]
+            apart += width
             roots = linked.roots()
-            b = a + apart
             # Of two cells, only pairs across them; either cell is also compared with itself elsewhere.
             open_ = (roots[a] != roots[b]) & (np.abs(size[a] - size[b]) <= edits) & (~mixed[a] | (side[a] != side[b]))
             a, b = a[open_], b[open_]
