@@ -26,7 +26,7 @@ from postscore.llm.words import _STEP, SPACED, mix, slices, words
 from postscore.session import work_root
 
 #: Tokens in a chunk.
-CHUNK_TOKENS = 1_500_000
+CHUNK_TOKENS = 3_000_000
 #: One training text in so many is set aside to learn the weights.
 TUNE_ONE_IN = 8
 #: Steps for each doubling in which probabilities are counted for the weights.
@@ -36,7 +36,9 @@ ROUNDS = 50
 _U = np.uint64
 _END = _U(0x2545F4914F6CDD1D & ~1)
 
-CHUNKS = "chunk bigint, part int, tune boolean, keys binary, counts binary, texts binary, codes binary, vocabulary binary"
+CHUNKS = {"chunk": pa.int64(), "tune": pa.bool_(), "texts": pa.binary(), "codes": pa.binary(), "vocabulary": pa.binary()}
+ANSWERS = {"chunk": pa.int64(), "part": pa.int32(), "tune": pa.bool_(), "words": pa.int32(), "totals": pa.binary(), "kinds": pa.int64(), "tokens": pa.int64()}
+QUESTIONS = {"chunk": pa.int64(), "part": pa.int32(), "tune": pa.bool_(), "words": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -68,28 +70,68 @@ class _Chunk:
         self.texts.append(texts)
         self.size += len(tokens)
 
-    def rows(self, chunk: int, parts: int) -> pa.RecordBatch:
-        tokens, texts = np.concatenate(self.tokens), np.concatenate(self.texts)
-        keys, place = np.unique(np.concatenate([tokens, _pairs(tokens)]), return_inverse=True)
-        learned = np.repeat(texts[:, 1] == 0, texts[:, 2])
-        counts = np.bincount(place[np.concatenate([learned, learned])], minlength=len(keys)).astype(np.uint32)
-        vocabulary, codes, seen = np.unique(tokens, return_inverse=True, return_counts=True)
+    def row(self, chunk: int) -> pa.RecordBatch:
+        vocabulary, codes, seen = np.unique(np.concatenate(self.tokens), return_inverse=True, return_counts=True)
         order = np.argsort(-seen, kind="stable")
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order), dtype=np.uint32)
-        cuts = np.searchsorted(((keys >> _U(32)) * _U(parts)) >> _U(32), np.arange(parts + 1, dtype=np.uint64))
-        rows = [(chunk, -1, self.tune, None, None, texts.tobytes(), _pack(rank[codes]), vocabulary[order].tobytes())]
-        for p in range(parts):
-            at = slice(cuts[p], cuts[p + 1])
-            if cuts[p] < cuts[p + 1]:
-                rows.append((chunk, p, self.tune, keys[at].tobytes(), _pack(counts[at]), None, None, None))
+        texts = np.concatenate(self.texts).tobytes()
         self.tokens, self.texts, self.size = [], [], 0
-        kinds = [pa.int64(), pa.int32(), pa.bool_(), *[pa.binary()] * 5]
-        names = [c.split()[0] for c in CHUNKS.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        return _batch([(chunk, self.tune, texts, _pack(rank[codes]), vocabulary[order].tobytes())], CHUNKS)
 
 
-def _chunks(parts: int):
+def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
+
+
+def _schema(kinds: dict[str, pa.DataType]) -> str:
+    names = {pa.int64(): "bigint", pa.int32(): "int", pa.bool_(): "boolean", pa.binary(): "binary"}
+    return ", ".join(f"{c} {names[k]}" for c, k in kinds.items())
+
+
+class _Read:
+    """A chunk read again: its texts, its distinct words and pairs, and where each token's are among them."""
+
+    def __init__(self, texts: bytes, codes: bytes, vocabulary: bytes) -> None:
+        self.texts = np.frombuffer(texts, np.int64).reshape(-1, 3)
+        ranked = np.frombuffer(vocabulary, np.uint64)
+        order = np.argsort(ranked)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        codes = _unpack(codes, np.uint32)
+        self.words, self.word = ranked[order], rank[codes]
+        self.pairs, self.pair = np.unique(_pairs(ranked[codes]), return_inverse=True)
+
+    def cuts(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each range of hash values starts in the words and in the pairs."""
+        ends = np.arange(parts + 1, dtype=np.uint64)
+        return tuple(np.searchsorted(((k >> _U(32)) * _U(parts)) >> _U(32), ends) for k in (self.words, self.pairs))
+
+
+def _ask(parts: int):
+    """Each chunk's distinct words and pairs with their counts in its training texts, by range of hash values."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                read = _Read(r["texts"], r["codes"], r["vocabulary"])
+                learned = np.repeat(read.texts[:, 1] == 0, read.texts[:, 2])
+                words = np.bincount(read.word[learned], minlength=len(read.words)).astype(np.uint32)
+                pairs = np.bincount(read.pair[learned], minlength=len(read.pairs)).astype(np.uint32)
+                one, two = read.cuts(parts)
+                rows = []
+                for p in range(parts):
+                    a, b = slice(one[p], one[p + 1]), slice(two[p], two[p + 1])
+                    keys = np.concatenate([read.words[a], read.pairs[b]])
+                    if len(keys):
+                        counts = _pack(np.concatenate([words[a], pairs[b]]))
+                        rows.append((r["chunk"], p, r["tune"], a.stop - a.start, _pack(keys), counts))
+                yield _batch(rows, QUESTIONS)
+
+    return run
+
+
+def _chunks():
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -108,11 +150,11 @@ def _chunks(parts: int):
                         chunk = open_[which]
                         chunk.add(tokens[np.repeat(rows, counts)], texts[rows])
                         if chunk.size >= CHUNK_TOKENS:
-                            yield chunk.rows(number, parts)
+                            yield chunk.row(number)
                             number += 1
         for chunk in open_.values():
             if chunk.size:
-                yield chunk.rows(number, parts)
+                yield chunk.row(number)
                 number += 1
 
     return run
@@ -123,35 +165,29 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     asked = [r for b in batches for r in b.to_pylist()]
     if not asked:
         return
-    keys = [np.frombuffer(r["keys"], np.uint64) for r in asked]
+    keys = [_unpack(r["keys"], np.uint64) for r in asked]
     found, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, np.concatenate([_unpack(r["counts"], np.uint32) for r in asked]), len(found)).astype(np.int64)
     single = (found & _U(1)) == 0
     at = 0
     out = []
     for r, k in zip(asked, keys):
-        out.append((r["chunk"], r["part"], r["tune"], _pack(totals[place[at : at + len(k)]]), 0, 0))
+        out.append((r["chunk"], r["part"], r["tune"], r["words"], _pack(totals[place[at : at + len(k)]]), 0, 0))
         at += len(k)
-    out.append((-1, asked[0]["part"], False, None, int((totals[single] > 0).sum()), int(totals[single].sum())))
-    kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.int64(), pa.int64()]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["chunk", "part", "tune", "totals", "kinds", "tokens"]
-    )
+    out.append((-1, asked[0]["part"], False, 0, None, int((totals[single] > 0).sum()), int(totals[single].sum())))
+    yield _batch(out, ANSWERS)
 
 
 def _counted(table: pa.Table, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For each chunk: its texts, and each token's counts: its own, its pair's, and of the token before."""
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         rows = sorted(table.slice(a, b - a).to_pylist(), key=lambda r: r["part"])
-        texts = np.frombuffer(rows[0]["texts"], np.int64).reshape(-1, 3)
-        tokens = np.frombuffer(rows[0]["vocabulary"], np.uint64)[_unpack(rows[0]["codes"], np.uint32)]
-        totals = np.concatenate([_unpack(r["totals"], np.int64) for r in rows[1:]])
-        _, place = np.unique(np.concatenate([tokens, _pairs(tokens)]), return_inverse=True)
-        own, pair = totals[place[: len(tokens)]], totals[place[len(tokens) :]]
-        ends = np.cumsum(texts[:, 2])
-        before = np.concatenate([[0], own[:-1]])
-        before[0] = own[ends[0] - 1]
-        yield texts, own, pair, before
+        read = _Read(rows[0]["texts"], rows[0]["codes"], rows[0]["vocabulary"])
+        totals = [(r["words"], _unpack(r["totals"], np.int64)) for r in rows[1:]]
+        own = np.concatenate([t[:n] for n, t in totals])[read.word]
+        pair = np.concatenate([t[n:] for n, t in totals])[read.pair]
+        before = np.concatenate([[own[read.texts[0, 2] - 1]], own[:-1]])
+        yield read.texts, own, pair, before
 
 
 def _shares(own, pair, before, kinds: int, tokens: int) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
@@ -232,17 +268,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("bigint").alias("id"), held_out.alias("held"), (aside & ~held_out).alias("tune"), "text"
     )
-    chunks = texts.mapInArrow(_chunks(parts), CHUNKS).checkpoint()
-    answers = (
-        chunks.where("part >= 0")
-        .select("chunk", "part", "tune", "keys", "counts")
-        .repartition(parts, "part")
-        .mapInArrow(_answers, "chunk bigint, part int, tune boolean, totals binary, kinds bigint, tokens bigint")
-        .checkpoint()
-    )
+    chunks = texts.mapInArrow(_chunks(), _schema(CHUNKS)).checkpoint()
+    questions = chunks.mapInArrow(_ask(parts), _schema(QUESTIONS)).repartition(parts, "part")
+    answers = questions.mapInArrow(_answers, _schema(ANSWERS)).checkpoint()
     kinds, tokens = (x or 0 for x in answers.agg(F.sum("kinds"), F.sum("tokens")).first())
-    joined = chunks.where("part < 0").select("chunk", "part", "tune", "texts", "codes", "vocabulary", F.lit(None).cast("binary").alias("totals"))
-    joined = joined.unionByName(answers.where("chunk >= 0").select("chunk", "part", "tune", "totals"), allowMissingColumns=True)
+    answered = answers.where("chunk >= 0").drop("kinds", "tokens")
+    joined = chunks.withColumn("part", F.lit(-1)).unionByName(answered, allowMissingColumns=True)
     tuned = map_groups(joined.where("tune"), ["chunk"], _tuning(kinds, tokens), "cell bigint, seen bigint")
     cells = tuned.groupBy("cell").agg(F.sum("seen").alias("seen")).toPandas()
     weights = mixture_weights(cells["cell"].to_numpy(np.int64), cells["seen"].to_numpy(np.int64))
