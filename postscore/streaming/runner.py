@@ -14,19 +14,20 @@ from collections.abc import Iterable
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 1800
 
-
-def run_available(writers: Iterable[DataStreamWriter], timeout_s: int = DEFAULT_TIMEOUT_S) -> list[StreamingQuery]:
+def run_available(writers: Iterable[DataStreamWriter], timeout_s: int | None = None) -> list[StreamingQuery]:
     """Start each writer on the input available now and wait until all stop.
 
-    A query that fails raises its error here; one that does not finish in
-    time is stopped and reported.
+    A backfill may take as long as it needs.  With ``timeout_s``, a query that
+    does not finish in time is stopped and reported; one that fails raises its
+    error here.
     """
     queries = [w.trigger(availableNow=True).start() for w in writers]
     try:
         for q in queries:
-            if not q.awaitTermination(timeout_s):
+            if timeout_s is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(timeout_s):
                 raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
             if q.exception() is not None:
                 raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
