@@ -147,16 +147,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([flags, pa.array(list(rows))], ["good", "features"])
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit the model on at most ``sample`` texts of ``labelled`` (doc_id, text, good) of each kind.
+def train(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Model:
+    """Fit the model on at most ``sample`` trusted and ``sample`` unlabelled texts of ``docs``.
 
-    Trusted texts are those with good = 1.  The unlabelled ones are drawn from all rows, whatever
-    they say.  The share of good texts is estimated from the rows that do carry a label.
+    ``labelled`` has the doc_id of every row to learn from, and good: 1 for trusted texts.  The
+    unlabelled ones are drawn from all its rows, whatever they say.  The share of good texts is
+    estimated from the rows that do carry a label.  Texts are read once their ids are drawn.
     """
     order = F.xxhash64(F.lit("sample"), "doc_id")
-    trusted = labelled.where("good = 1").orderBy(order).limit(sample).select("text", F.lit(1).alias("good"))
-    mixed = labelled.orderBy(order).limit(sample).select("text", F.lit(0).alias("good"))
-    rows = trusted.union(mixed).mapInArrow(_features, "good int, features array<double>").toPandas()
+    trusted = labelled.where("good = 1").orderBy(order).limit(sample).select("doc_id", F.lit(1).alias("good"))
+    mixed = labelled.orderBy(order).limit(sample).select("doc_id", F.lit(0).alias("good"))
+    drawn = docs.select("doc_id", "text").join(F.broadcast(trusted.union(mixed)), "doc_id").select("text", "good")
+    rows = drawn.mapInArrow(_features, "good int, features array<double>").toPandas()
     prior = labelled.agg(F.avg(F.col("good").cast("double"))).first()[0]
     width = len(features(next(slices(pa.array([""])))).ravel())
     pick = lambda flag: np.array(rows["features"][rows["good"] == flag].tolist()).reshape(-1, width)

@@ -91,8 +91,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document; labels are learned from two of three folds only."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     good = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
-    known = docs.where(~_fold(3, 1)).join(good.where(~_fold(3, 1)), "doc_id", "left")
-    return quality_model.score(docs, quality_model.train(known)).select(
+    known = docs.select("doc_id").where(~_fold(3, 1)).join(good.where(~_fold(3, 1)), "doc_id", "left")
+    return quality_model.score(docs, quality_model.train(docs, known)).select(
         "doc_id", _fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
