@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Keys a task gathers before it sends them on (16 bytes each).
-HELD_KEYS = 1_500_000
+HELD_KEYS = 500_000
 
 PACKED = "part int, kind int, a binary, b binary, c binary"
 _U = np.uint64

@@ -31,7 +31,7 @@ END = 1
 #: Pieces packed together, about.
 GROUP = 30_000
 #: Words kept with their tokens; beyond it a task starts to collect anew.
-KNOWN_WORDS = 3_000_000
+KNOWN_WORDS = 1_000_000
 
 #: Words as they are written.
 WRITTEN = byte_table(bytes([0x20, *range(0x09, 0x0E)]), lower=False)
@@ -102,7 +102,7 @@ def _cut(path: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(path)
         for batch in batches:
-            for part in slices(batch[1]):
+            for part in slices(batch[1], limit=1_000_000):
                 ids, bounds = tokens.encode(part, end)
                 raw = memoryview(ids.astype("<u4").tobytes())
                 sizes = np.diff(bounds)

@@ -1,6 +1,6 @@
 """Words, shingles and hashes of whole Arrow text columns, as flat numpy arrays.
 
-A batch of texts is cut into slices of a few megabytes (a longer text is a slice
+A batch of texts is cut into slices of half a megabyte (a longer text is a slice
 of its own), and each slice is split into words at once: every byte is looked up
 in a 256-entry table that lower-cases A-Z and marks separators as 0.  All
 separators are ASCII, so working on UTF-8 bytes gives the same words as working
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
