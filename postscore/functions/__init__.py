@@ -7,7 +7,7 @@ from postscore.functions.columns import (
     epoch_to_iso,
     fake_probability,
     find_author,
-    is_json_object,
+    json_object,
     null_location,
     parse_iso_instant,
     seconds_between,
@@ -32,7 +32,7 @@ __all__ = [
     "epoch_to_iso",
     "fake_probability",
     "find_author",
-    "is_json_object",
+    "json_object",
     "model_tokens",
     "normalize_whitespace",
     "null_location",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
@@ -85,17 +86,18 @@ def count_author_entries(users: Column | str, author_id: Column | str) -> Column
     return F.coalesce(F.size(F.filter(_col(users), lambda u: u["id"] == aid)), F.lit(0))
 
 
-def is_json_object(value: Column | str) -> Column:
-    """True when the text is one JSON object; false for null, empty, malformed
-    text, arrays and scalars.
+def json_object(value: Column | str, schema: T.StructType) -> Column:
+    """The text as a struct if it is exactly one JSON object, else null.
 
-    Parsed with the same reader as the decoders, so an object holding a bare
-    NaN (as written for a NaN prediction) counts as an object.  The reader
-    keeps no fields: it only reports, through the corrupt-record column,
-    text that is not one object.
+    Null, empty and malformed text, arrays, scalars and an object followed by
+    anything else give null.  A bare NaN is accepted as a number, and a field of
+    the wrong type becomes null without losing the others.
     """
-    probe = F.from_json(_col(value), "struct<__corrupt:string>", {"columnNameOfCorruptRecord": "__corrupt"})
-    return F.coalesce(probe.isNotNull() & probe["__corrupt"].isNull(), F.lit(False))
+    # The parser stops after the first value it completes.  As the first element of a list with a
+    # known last one, the text is read to its end, and a second value in it makes the list longer.
+    listed = F.concat(F.lit("["), _col(value), F.lit("\n,{}]"))
+    parsed = F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
 def fake_probability(values: Column | str) -> Column:

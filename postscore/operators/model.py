@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 
 from postscore.functions.columns import class_label
 from postscore.functions.text import DEFAULT_STOP_WORDS, tokenize
+from postscore.operators.snapshots import current_snapshot, mark_finished, next_snapshot
 
-# Largest vocabulary read to the driver when a stored model is built (MLlib's default cap).
-MAX_VOCABULARY = 262_144
 # Stands in for the vocabulary of a model without terms; no token can contain a space.
 NO_TERM = " "
 MODEL_OUTPUTS = ["probability", "prediction", "class"]
@@ -51,24 +50,19 @@ class ModelSpec:
 def load_spec(versions: DataFrame, terms: DataFrame, model_id: str) -> ModelSpec:
     """Read one model version and its weights to the driver.
 
-    The vocabulary is bounded by the version's ``vocab_size``; a larger term
-    list is refused rather than silently truncated.
+    A model's terms are bounded by the vocabulary size it was trained with.
     """
     rows = versions.where(F.col("model_id") == model_id).collect()
     if len(rows) != 1:
         raise ValueError(f"model {model_id!r}: expected one version row, found {len(rows)}")
     version = rows[0]
-    cap = min(int(version["vocab_size"] or MAX_VOCABULARY), MAX_VOCABULARY)
     picked = (
         terms.where(F.col("model_id") == model_id)
         .select("term", "term_index", "weight")
         .dropDuplicates(["term"])
         .orderBy("term_index")
-        .limit(cap + 1)
         .collect()
     )
-    if len(picked) > cap:
-        raise ValueError(f"model {model_id!r} has more than {cap} terms")
     return ModelSpec(
         model_id=model_id,
         intercept=float(version["intercept"]),
@@ -115,7 +109,7 @@ def build_pipeline(spark: SparkSession, spec: ModelSpec) -> PipelineModel:
 
 
 class ModelStore:
-    """Saved pipelines on shared storage, one folder per model id."""
+    """Saved pipelines on shared storage: per model id, numbered versions of which the last counts."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -123,17 +117,22 @@ class ModelStore:
     def path(self, model_id: str) -> str:
         return f"{self.root}/{model_id}"
 
+    def has(self, model_id: str) -> bool:
+        return current_snapshot(SparkSession.active(), self.path(model_id)) is not None
+
     def save(self, model_id: str, model: PipelineModel) -> str:
-        """Save under the id; an id already present is an error, never overwritten."""
-        model.write().save(self.path(model_id))
-        return self.path(model_id)
+        """Save as the id's next version; earlier ones stay, and half-written ones are never loaded."""
+        spark = SparkSession.active()
+        target = next_snapshot(spark, self.path(model_id))
+        model.write().save(target)
+        mark_finished(spark, target)
+        return target
 
     def load(self, model_id: str) -> PipelineModel:
-        return PipelineModel.load(self.path(model_id))
-
-    def publish(self, spark: SparkSession, versions: DataFrame, terms: DataFrame, model_id: str) -> str:
-        """Build a stored model version as a pipeline and save it under its id."""
-        return self.save(model_id, build_pipeline(spark, load_spec(versions, terms, model_id)))
+        saved = current_snapshot(SparkSession.active(), self.path(model_id))
+        if saved is None:
+            raise ValueError(f"no model {model_id!r} in {self.root}")
+        return PipelineModel.load(saved)
 
 
 def check_input(df: DataFrame) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postscore.functions.columns import document_id, epoch_to_iso, find_author, null_location
-from postscore.schemas import DOCUMENT_COLUMNS
 
 
 def normalize_tweets(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +56,3 @@ def normalize_comments(comments: DataFrame, keep: Sequence[str] = ()) -> DataFra
 def comment_bodies(comments: DataFrame) -> DataFrame:
     """Bare comment bodies as messages, without an envelope; null bodies are skipped."""
     return comments.where(F.col("body").isNotNull()).select(F.col("body").alias("value"))
-
-
-def documents_only(df: DataFrame) -> DataFrame:
-    return df.select(*DOCUMENT_COLUMNS)

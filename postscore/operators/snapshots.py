@@ -1,10 +1,11 @@
-"""Keyed tables kept as numbered snapshots: upsert without a table format.
-
-Each merge writes a complete new snapshot ``v=<n>`` next to the old ones and
-readers take the highest snapshot that finished (has ``_SUCCESS``).  A job
-that dies half way leaves an unfinished folder that nobody reads, so a
-re-run is always safe.  The merge itself is one shuffle on the key with a
-partial max_by, like any latest-per-key aggregation.
+"""Tables kept as numbered folders: updates without a table format.
+
+Each write makes a new folder ``v=<n>`` next to the old ones, and readers take
+only folders that finished (have ``_SUCCESS``).  A job that dies half way leaves
+an unfinished folder that nobody reads, so a re-run is always safe, and nothing
+is ever deleted.  A folder holds the whole table (``upsert_latest``,
+``replace_groups``), one micro-batch's changes (``append_changes``) or one run's
+days of an archive (``archive_days``).
 """
 
 from __future__ import annotations
@@ -13,14 +14,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, whatever the working folder."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def snapshots(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
     """(all snapshot numbers, finished snapshot numbers) under ``root``."""
     fs, base = _fs(spark, root)
@@ -43,62 +50,93 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/v={done[-1]}" if done else None
 
 
-def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
+def next_snapshot(spark: SparkSession, root: str) -> str:
+    """The folder that the next write goes to."""
+    seen, _ = snapshots(spark, root)
+    return f"{root.rstrip('/')}/v={(seen[-1] + 1) if seen else 0}"
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Let readers see a folder that Spark's own writers did not mark."""
+    fs, p = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(p).close()
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The table as last written; empty before the first write."""
     path = current_snapshot(spark, root)
-    if path is None:
-        return None
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
-def upsert_latest(
-    updates: DataFrame,
-    root: str,
-    key: str | Sequence[str],
-    order: Sequence[str],
-    fmt: str = "parquet",
-    keep_order_columns: bool = True,
-) -> DataFrame:
+    return spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
+
+
+def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is last by ``order``; at most one row a key and task is shuffled."""
+    row, rank = F.struct(*rows.columns), F.struct(*order)
+    return rows.groupBy(*key).agg(F.max_by(row, rank).alias("__r")).select("__r.*")
+
+
+def upsert_latest(updates: DataFrame, root: str, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """Merge rows into the keyed table at ``root``: new keys are inserted, and
     a key's row is replaced when the incoming row is later by ``order``.
 
-    Returns the table as written.  ``fmt`` may be "json" for an index folder
-    of one object per key (null fields omitted).
+    Returns the table as written.
     """
     spark = updates.sparkSession
-    existing = read_current(spark, root, fmt, schema=updates.schema)
-    merged = updates if existing is None else updates.unionByName(existing.select(*updates.columns))
-    rank = F.struct(*[F.col(c) for c in order])
-    row = F.struct(*[F.col(c) for c in updates.columns])
     keys = [key] if isinstance(key, str) else list(key)
-    latest = merged.groupBy(*keys).agg(F.max_by(row, rank).alias("__r")).select("__r.*")
-    if not keep_order_columns:
-        latest = latest.drop(*[c for c in order if c not in keys])
-    seen, _ = snapshots(spark, root)
-    target = f"{root.rstrip('/')}/v={(seen[-1] + 1) if seen else 0}"
-    latest.write.format(fmt).save(target)
-    reader = spark.read.format(fmt)
-    if fmt != "parquet":
-        reader = reader.schema(latest.schema)
-    return reader.load(target)
-
+    merged = updates.unionByName(read_current(spark, root, updates.schema))
+    target = next_snapshot(spark, root)
+    latest_rows(merged, keys, order).write.parquet(target)
+    return spark.read.schema(updates.schema).parquet(target)
 
-def replace_groups(updates: DataFrame, root: str, column: str) -> DataFrame:
-    """Write a new snapshot in which every ``column`` value present in ``updates``
-    is replaced by the update's rows, and rows of other values are carried over.
 
-    Nothing is deleted: older snapshots stay as they were.
+def replace_groups(updates: DataFrame, root: str, column: str, groups: Sequence[str]) -> DataFrame:
+    """Write a new snapshot in which the rows of ``groups`` (values of ``column``)
+    are those of ``updates``, and rows of other groups are carried over.
     """
     spark = updates.sparkSession
-    existing = read_current(spark, root, schema=None)
-    merged = updates
-    if existing is not None:
-        replaced = updates.select(column).distinct()
-        kept = existing.select(*updates.columns).join(F.broadcast(replaced), column, "left_anti")
-        merged = updates.unionByName(kept)
-    seen, _ = snapshots(spark, root)
-    target = f"{root.rstrip('/')}/v={(seen[-1] + 1) if seen else 0}"
-    merged.write.partitionBy(column).parquet(target)
-    return spark.read.parquet(target)
+    existing = read_current(spark, root, updates.schema)
+    kept = existing.where(~F.coalesce(F.col(column).isin(list(groups)), F.lit(False)))
+    target = next_snapshot(spark, root)
+    updates.unionByName(kept).write.partitionBy(column).parquet(target)
+    return spark.read.schema(updates.schema).parquet(target)
+
+
+def append_changes(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Add the rows that one micro-batch changed; a repeated micro-batch does no harm."""
+    rows = batch.withColumn("__batch", F.lit(batch_id).cast("long"))
+    rows.write.parquet(next_snapshot(batch.sparkSession, root))
+
+
+def read_changes(spark: SparkSession, root: str, key: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Per key, the row of the last micro-batch that changed it."""
+    _, done = snapshots(spark, root)
+    if not done:
+        return spark.createDataFrame([], schema)
+    tagged = T.StructType([*schema.fields, T.StructField("__batch", T.LongType())])
+    rows = spark.read.schema(tagged).parquet(*[f"{root.rstrip('/')}/v={n}" for n in done])
+    return latest_rows(rows, key, ["__batch"]).drop("__batch")
+
+
+def archive_days(rows: DataFrame, root: str) -> DataFrame:
+    """Add rows to an archive in folders by ``day`` and ``source``, and return the whole archive.
+
+    A day's rows are those of the last run that wrote the day.  The folder name
+    cannot tell an empty source from a missing one, so the files keep the value too.
+    """
+    spark = rows.sparkSession
+    rows.withColumn("source_value", F.col("source")).write.partitionBy("day", "source").parquet(next_snapshot(spark, root))
+    columns = [f for f in rows.schema.fields if f.name not in ("day", "source")]
+    stored = T.StructType(
+        [
+            *columns,
+            T.StructField("source_value", rows.schema["source"].dataType),
+            T.StructField("v", T.IntegerType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("source", T.StringType()),
+        ]
+    )
+    _, done = snapshots(spark, root)
+    folders = [f"{root.rstrip('/')}/v={n}" for n in done]
+    archive = spark.read.schema(stored).option("basePath", root).parquet(*folders)
+    last = archive.groupBy("day").agg(F.max("v").alias("v"))
+    current = archive.join(last, ["day", "v"]).withColumn("source", F.col("source_value"))
+    return current.select(*rows.columns)

@@ -11,47 +11,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postscore.functions.columns import fake_probability, is_json_object
-from postscore.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, PREDICTION_COLUMNS, PREDICTION_SCHEMA
+from postscore.functions.columns import fake_probability, json_object
+from postscore.schemas import DOCUMENT_SCHEMA, PREDICTION_SCHEMA
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 LATEST_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 
 
-def _decode(df: DataFrame, schema, columns: Sequence[str], value: str, keep: Sequence[str] | None) -> DataFrame:
-    passthrough = [c for c in (keep if keep is not None else df.columns) if c != "__parsed"]
-    # One parse serves most messages: a clean parse proves the text is an object.
-    # Only rows the parser flags (malformed text, or an object with a field of
-    # the wrong type) take the second, field-free object test.
-    with_flag = T.StructType(schema.fields + [T.StructField("__corrupt", T.StringType())])
-    parsed = F.from_json(F.col(value), with_flag, {"columnNameOfCorruptRecord": "__corrupt"})
-    out = df.select(*[F.col(c) for c in passthrough], F.col(value).alias("__value"), parsed.alias("__parsed"))
-    obj = (
-        F.when(F.col("__parsed").isNull(), F.lit(False))
-        .when(F.col("__parsed")["__corrupt"].isNull(), F.lit(True))
-        .otherwise(is_json_object(F.col("__value")))
+def _decode(df: DataFrame, schema: T.StructType, value: str, keep: Sequence[str] | None, fields: Sequence[str] | None) -> DataFrame:
+    passthrough = df.columns if keep is None else list(keep)
+    wanted = T.StructType([f for f in schema.fields if fields is None or f.name in fields])
+    # Filters on the decoded fields stay above the explode, so each message is parsed once.
+    parsed = df.select(*passthrough, F.explode_outer(F.array(json_object(F.col(value), wanted))).alias("__parsed"))
+    return parsed.select(
+        *passthrough, *[F.col("__parsed")[c].alias(c) for c in wanted.names], F.col("__parsed").isNotNull().alias("is_object")
     )
-    out = out.select(*passthrough, F.when(obj, F.col("__parsed")).alias("__parsed"), obj.alias("is_object"))
-    return out.select(*passthrough, *[F.col("__parsed")[c].alias(c) for c in columns], "is_object")
 
 
-def decode_documents(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
+def decode_documents(
+    df: DataFrame, value: str = "value", keep: Sequence[str] | None = None, fields: Sequence[str] | None = None
+) -> DataFrame:
     """Parse ``value`` as a Document and flatten it next to the kept columns.
 
     Adds ``is_object`` (the value is one JSON object) and ``is_valid``
-    (an object whose text is not null: the rows the model can score).
+    (an object whose text is not null: the rows the model can score).  With
+    ``fields``, only those and ``text`` are read.
     """
-    out = _decode(df, DOCUMENT_SCHEMA, DOCUMENT_COLUMNS, value, keep)
+    wanted = None if fields is None else {*fields, "text"}
+    out = _decode(df, DOCUMENT_SCHEMA, value, keep, wanted)
     return out.withColumn("is_valid", F.col("is_object") & F.col("text").isNotNull())
 
 
-def decode_predictions(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
+def decode_predictions(
+    df: DataFrame, value: str = "value", keep: Sequence[str] | None = None, fields: Sequence[str] | None = None
+) -> DataFrame:
     """Parse ``value`` as a Prediction; the probability stays a {type, values} struct."""
-    return _decode(df, PREDICTION_SCHEMA, PREDICTION_COLUMNS, value, keep)
+    return _decode(df, PREDICTION_SCHEMA, value, keep, fields)
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -59,18 +58,17 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_KEY)
 
 
-def rejection_reason(value: Column | str = "value") -> Column:
-    """Why a message cannot be scored: 'not_object', 'no_text', or null when it can."""
-    v = F.col(value) if isinstance(value, str) else value
-    text = F.get_json_object(v, "$.text")
-    return F.when(~is_json_object(v), F.lit("not_object")).when(text.isNull(), F.lit("no_text"))
-
-
 def quarantine(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
-    """Rows that cannot be scored, with the raw value unchanged and the reason."""
-    cols = list(keep) if keep is not None else [c for c in df.columns if c != value]
-    reason = rejection_reason(value)
-    return df.select(*cols, F.col(value), reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Rows that cannot be scored, with the raw value unchanged and the reason.
+
+    'not_object' for anything but one JSON object, 'no_text' for an object
+    without text.  The decision is that of ``decode_documents``: every message
+    is either valid there or listed here.
+    """
+    cols = [c for c in df.columns if c != value] if keep is None else list(keep)
+    decoded = decode_documents(df, value, keep=[*cols, value], fields=["text"]).where(~F.col("is_valid"))
+    reason = F.when(F.col("is_object"), F.lit("no_text")).otherwise(F.lit("not_object"))
+    return decoded.select(*cols, value, reason.alias("reason"))
 
 
 def latest_per_document(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -98,6 +96,6 @@ def prediction_posts(messages: DataFrame, fields: Sequence[str] = ("source", "au
     null if absent).  Only the fields asked for are decoded and shuffled.
     """
     wanted = [f for f in fields if f not in ("document_id", "p")]
-    decoded = decode_predictions(messages, keep=LATEST_ORDER)
+    decoded = decode_predictions(messages, keep=LATEST_ORDER, fields=["document_id", "probability", *wanted])
     decoded = decoded.withColumn("p", fake_probability(F.col("probability")["values"]))
     return latest_per_document(decoded, [*wanted, "p"])

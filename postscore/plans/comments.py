@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscore.functions.columns import utc_date
-from postscore.operators.normalize import comment_bodies
 from postscore.operators.normalize import normalize_comments as to_documents
-from postscore.sources.feeds import FeedContext, comment_bodies_source, parse_config
+from postscore.sources.feeds import parse_config
 from postscore.sources.tables import read_table
 
 
@@ -64,12 +63,6 @@ def subreddit_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def configured_forum_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bare bodies of the configured forum's comments, as messages for the raw_tweets topic."""
-    ctx = FeedContext(spark, tables_dir)
-    return comment_bodies(comment_bodies_source(ctx, forum_kwargs(spark, tables_dir)))
-
-
 # Reference SQL (DuckDB) over the landed tables, used by the tests.
 FORUM_DAILY_VOLUME_SQL = """
 WITH c AS (SELECT DISTINCT ON (id) * FROM comment_feed)

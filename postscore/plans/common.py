@@ -3,56 +3,51 @@
 from __future__ import annotations
 
 import hashlib
-import os
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscore.operators.model import ModelStore, classify, flatten_probability
+from postscore.operators.model import ModelStore, build_pipeline, classify, flatten_probability, load_spec
+from postscore.operators.snapshots import full_path
 from postscore.operators.wire import decode_documents, distinct_messages, prediction_posts
 from postscore.schemas import DOCUMENT_COLUMNS, RESULT_COLUMNS
-from postscore.session import run_dir, shared_dir
+from postscore.session import shared_dir
 from postscore.sources.tables import read_table
 
 PRODUCTION_MODEL = "prod_m3"
 CANDIDATE_MODEL = "cand_m4"
 
-_loaded: dict[tuple[str, str], PipelineModel] = {}
+_loaded: dict[tuple[str, str, str], PipelineModel] = {}
 
 
 def state_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A folder on shared storage that outlives one run, kept apart per tables folder."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """A folder on shared storage that outlives the application, kept apart per tables folder."""
+    key = hashlib.sha1(full_path(spark, tables_dir).encode()).hexdigest()[:12]
     return shared_dir(spark, name, key)
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
-    """The store for this application's pipelines built from one tables folder.
-
-    Each application publishes into its own folder, so a running job never
-    sees a model replaced underneath it and nothing is overwritten.
-    """
-    app = spark.sparkContext.applicationId
-    return ModelStore(f"{state_dir(spark, tables_dir, 'models')}/{app}")
-
-
-def run_store(spark: SparkSession, label: str) -> ModelStore:
-    """A fresh model store for models fitted in one run."""
-    return ModelStore(run_dir(spark, label))
+    """The lasting store of the pipelines built from, or trained on, one tables folder."""
+    return ModelStore(state_dir(spark, tables_dir, "models"))
 
 
 def stored_model(spark: SparkSession, tables_dir: str, model_id: str) -> PipelineModel:
-    """Load a model version from storage by id.
+    """Load a model from storage by id: a version of the model tables, or a model trained here.
 
-    The first use in an application builds the version from the model tables
-    and saves it to the store; every use then loads the saved pipeline.
+    A version that no application has used yet is first built from the model
+    tables and saved.  One with a new training time counts as another model.
     """
     store = model_store(spark, tables_dir)
-    key = store.path(model_id)
+    key = (spark.sparkContext.applicationId, store.root, model_id)
     if key not in _loaded:
-        store.publish(spark, read_table(spark, tables_dir, "model_versions"), read_table(spark, tables_dir, "model_terms"), model_id)
-        _loaded[key] = store.load(model_id)
+        versions = read_table(spark, tables_dir, "model_versions")
+        known = versions.where(F.col("model_id") == model_id).select(F.unix_micros("trained_at")).first()
+        name = model_id if known is None else f"{model_id}-{known[0]}"
+        if known is not None and not store.has(name):
+            store.save(name, build_pipeline(spark, load_spec(versions, read_table(spark, tables_dir, "model_terms"), model_id)))
+        _loaded[key] = store.load(name)
     return _loaded[key]
 
 
@@ -62,13 +57,18 @@ def model_ids(spark: SparkSession, tables_dir: str) -> list[str]:
     return [r["model_id"] for r in rows]
 
 
-def valid_documents(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    """Decoded raw_documents messages that can be scored, with their topic position and time."""
+def valid_documents(
+    spark: SparkSession, tables_dir: str, fields: Sequence[str] | None = None, distinct: bool = True
+) -> DataFrame:
+    """raw_documents messages that can be scored, with their topic position and time.
+
+    With ``fields``, only those and ``text`` are decoded, and only they are shuffled
+    to leave out messages landed twice.
+    """
     messages = read_table(spark, tables_dir, "document_messages")
-    if distinct:
-        messages = distinct_messages(messages)
-    decoded = decode_documents(messages, keep=["msg_partition", "msg_offset", "msg_time"])
-    return decoded.where("is_valid").drop("is_object", "is_valid")
+    decoded = decode_documents(messages, keep=["msg_partition", "msg_offset", "msg_time"], fields=fields)
+    valid = decoded.where("is_valid").drop("is_object", "is_valid")
+    return distinct_messages(valid) if distinct else valid
 
 
 def results(scored: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postscore.functions.columns import is_json_object, parse_iso_instant, seconds_between
+from postscore.functions.columns import json_object, parse_iso_instant, seconds_between, utc_date
 from postscore.functions.text import DEFAULT_STOP_WORDS, code_points, model_tokens
 from postscore.operators.model import classify, classify_many, load_spec
 from postscore.operators.snapshots import replace_groups
@@ -27,6 +28,7 @@ from postscore.schemas import DOCUMENT_COLUMNS
 from postscore.sources.tables import read_table
 
 KEY = ["msg_partition", "msg_offset"]
+DOCUMENT_ID = T.StructType([T.StructField("document_id", T.StringType())])
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def _terms(spark: SparkSession, tables_dir: str, model_id: str) -> DataFrame:
 
 def decode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw_documents message decoded as a Document, with a validity flag."""
-    decoded = decode(distinct_messages(_messages(spark, tables_dir)), keep=KEY)
+    decoded = distinct_messages(decode(_messages(spark, tables_dir), keep=KEY))
     return decoded.select(*KEY, *DOCUMENT_COLUMNS, "is_valid")
 
 
@@ -54,16 +56,22 @@ def quarantine_bad_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(_messages(spark, tables_dir), keep=KEY)
 
 
+def quarantine_counts_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and reason, the distinct messages that cannot be scored, to notice a broken producer."""
+    bad = distinct_messages(quarantine(_messages(spark, tables_dir), keep=[*KEY, "msg_time"]).drop("value"))
+    return bad.groupBy(utc_date("msg_time").alias("day"), "reason").agg(F.count("*").alias("n_messages"))
+
+
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The production model's token list for each distinct valid message."""
     spec = _spec(spark, tables_dir, PRODUCTION_MODEL)
-    docs = valid_documents(spark, tables_dir)
+    docs = valid_documents(spark, tables_dir, [])
     return docs.select(*KEY, model_tokens(F.col("text"), spec.stop_words).alias("tokens"))
 
 
 def score_with_model(spark: SparkSession, tables_dir: str, model_id: str) -> DataFrame:
     """Every distinct valid message scored by one stored model, loaded by id."""
-    docs = valid_documents(spark, tables_dir).select(*KEY, "document_id", "text")
+    docs = valid_documents(spark, tables_dir, ["document_id"]).select(*KEY, "document_id", "text")
     scored = classify(docs, stored_model(spark, tables_dir, model_id))
     return scored.select(
         *KEY,
@@ -90,12 +98,12 @@ def rescore_documents_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = state_dir(spark, tables_dir, "document_scores")
     ids = model_ids(spark, tables_dir)
     models = {m: stored_model(spark, tables_dir, m) for m in ids}
-    docs = valid_documents(spark, tables_dir).select(*KEY, "document_id", "text")
+    docs = valid_documents(spark, tables_dir, ["document_id"]).select(*KEY, "document_id", "text")
     scores = classify_many(docs, models).select(*KEY, "document_id", F.explode_outer("scores").alias("s"))
     rows = scores.select(
         *KEY, F.col("s.model_id").alias("model_id"), "document_id", "s.probability", "s.prediction", "s.class"
     )
-    out = replace_groups(rows, table, "model_id")
+    out = replace_groups(rows, table, "model_id", ids)
     # A model partition in the table may be one this run did not rescore (a retired model).
     return out.where(F.col("model_id").isin(ids)).select(
         *KEY, "model_id", "document_id", "probability", "prediction", "class"
@@ -107,7 +115,7 @@ def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both pipelines run in the same projection over one scan: no join.
     """
-    docs = valid_documents(spark, tables_dir).select(*KEY, "document_id", "text")
+    docs = valid_documents(spark, tables_dir, ["document_id"]).select(*KEY, "document_id", "text")
     prod = classify(docs, stored_model(spark, tables_dir, PRODUCTION_MODEL))
     prod = prod.select(
         *KEY, "document_id", "text",
@@ -128,7 +136,7 @@ def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_disagreement_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source, how often the candidate model would change the production label."""
-    docs = valid_documents(spark, tables_dir).select(*KEY, "source", "text")
+    docs = valid_documents(spark, tables_dir, ["source"]).select(*KEY, "source", "text")
     prod = classify(docs, stored_model(spark, tables_dir, PRODUCTION_MODEL))
     prod = prod.select("source", "text", F.col("class").alias("class_prod"))
     both = classify(prod, stored_model(spark, tables_dir, CANDIDATE_MODEL))
@@ -142,7 +150,7 @@ def model_disagreement_by_source(spark: SparkSession, tables_dir: str) -> DataFr
 
 def text_length_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text length profile (Unicode code points) per source."""
-    docs = valid_documents(spark, tables_dir).select("source", code_points("text").alias("len"))
+    docs = valid_documents(spark, tables_dir, ["source"]).select("source", code_points("text").alias("len"))
     return docs.groupBy("source").agg(
         F.count("*").alias("n_docs"),
         F.sum((F.col("len") == 0).cast("long")).alias("n_empty"),
@@ -160,7 +168,7 @@ def vocabulary_coverage_by_source(spark: SparkSession, tables_dir: str) -> DataF
     partial aggregation before the shuffle.
     """
     spec = _spec(spark, tables_dir, PRODUCTION_MODEL)
-    docs = valid_documents(spark, tables_dir).select("source", model_tokens(F.col("text"), spec.stop_words).alias("tokens"))
+    docs = valid_documents(spark, tables_dir, ["source"]).select("source", model_tokens(F.col("text"), spec.stop_words).alias("tokens"))
     per_source = docs.groupBy("source").agg(
         F.count("*").alias("n_docs"), F.sum(F.size("tokens")).cast("bigint").alias("n_tokens")
     )
@@ -180,7 +188,7 @@ def vocabulary_coverage_by_source(spark: SparkSession, tables_dir: str) -> DataF
 def term_contributions_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message, the (at most) three vocabulary terms pushing its score most towards FAKE."""
     spec = _spec(spark, tables_dir, PRODUCTION_MODEL)
-    docs = valid_documents(spark, tables_dir).select(*KEY, model_tokens(F.col("text"), spec.stop_words).alias("tokens"))
+    docs = valid_documents(spark, tables_dir, []).select(*KEY, model_tokens(F.col("text"), spec.stop_words).alias("tokens"))
     positive = F.broadcast(_terms(spark, tables_dir, PRODUCTION_MODEL).where(F.col("weight") > 0))
     hits = docs.select(*KEY, F.explode("tokens").alias("term")).join(positive, "term")
     per_term = hits.groupBy(*KEY, "term", "weight").agg(F.count("*").alias("n"))
@@ -196,14 +204,14 @@ def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counts are exact, which an approximate top-k may always return; the term count
     is combined per task before the shuffle, and the top fifty is a bounded take.
     """
-    docs = valid_documents(spark, tables_dir).select(model_tokens(F.col("text"), DEFAULT_STOP_WORDS).alias("tokens"))
+    docs = valid_documents(spark, tables_dir, []).select(model_tokens(F.col("text"), DEFAULT_STOP_WORDS).alias("tokens"))
     counts = docs.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count("*").alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(50)
 
 
 def bad_created_at_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages whose created_at is missing or not an exact ISO UTC instant."""
-    docs = valid_documents(spark, tables_dir)
+    docs = valid_documents(spark, tables_dir, ["document_id", "created_at"])
     bad = F.col("created_at").isNull() | parse_iso_instant(F.col("created_at")).isNull()
     return docs.where(bad).select(*KEY, "document_id", "created_at")
 
@@ -240,17 +248,17 @@ def redelivered_document_messages(spark: SparkSession, tables_dir: str) -> DataF
         F.min("msg_time").alias("first_msg_time"),
         F.max("msg_time").alias("last_msg_time"),
     ).where(F.col("n_positions") >= 2)
-    doc_id = F.when(is_json_object(F.col("value")), F.from_json("value", "document_id string")["document_id"])
+    doc_id = json_object("value", DOCUMENT_ID)["document_id"]
     return per_value.select("value", doc_id.alias("document_id"), "n_positions", "first_msg_time", "last_msg_time")
 
 
 def _scored_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = decode_predictions(read_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"])
+    preds = decode_predictions(read_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"], fields=["document_id"])
     return preds.where(F.col("is_object") & F.col("document_id").isNotNull()).select("document_id", "msg_time")
 
 
 def _document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = decode(_messages(spark, tables_dir), keep=["msg_time"])
+    docs = decode(_messages(spark, tables_dir), keep=["msg_time"], fields=["document_id"])
     return docs.where(F.col("is_valid") & F.col("document_id").isNotNull()).select("document_id", "msg_time")
 
 
@@ -316,6 +324,14 @@ WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
    OR json_extract_string(value, '$.text') IS NULL
 """
 
+QUARANTINE_COUNTS_SQL = """
+WITH messages AS (SELECT DISTINCT ON (msg_partition, msg_offset) * FROM document_messages),
+""" + DECODED_MESSAGES_CTE + """
+SELECT CAST(msg_time AS DATE) AS day, CASE WHEN is_object THEN 'no_text' ELSE 'not_object' END AS reason,
+       count(*) AS n_messages
+FROM decoded WHERE NOT is_object OR text IS NULL GROUP BY ALL
+"""
+
 UNSCORED_DOCUMENTS_SQL = """
 WITH docs AS (
     SELECT json_extract_string(value, '$.document_id') AS document_id, msg_time FROM document_messages

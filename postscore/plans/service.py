@@ -1,9 +1,11 @@
 """The service end to end: feeds to raw_documents, scoring, results, and their consumers.
 
-Each job here runs its streaming queries over the input available now, in a
-fresh folder under the shared working root, and returns what its sink holds
-as a batch DataFrame.  Run without ``availableNow`` (see ``streaming``), the
-same writers serve as the long-running service.
+Each job here runs its streaming queries over the input available now and returns
+what its sink holds as a batch DataFrame.  Topics and checkpoints go to a fresh
+folder under the shared working root; with the ``RunFolders`` of an earlier call, in
+this application or another, a job continues where that call stopped and reads only
+new input.  Run without ``availableNow`` (see ``streaming``), the same writers serve
+as the long-running service.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from postscore.operators.normalize import comment_bodies
 from postscore.operators.normalize import normalize_comments as comments_to_documents
 from postscore.operators.normalize import normalize_tweets as tweets_to_documents
 from postscore.operators.rules import filter_subreddit, filter_tweets, load_rules, tag_tweets
-from postscore.operators.snapshots import read_current, upsert_latest
+from postscore.operators.snapshots import archive_days, next_snapshot, read_changes, read_current, upsert_latest
 from postscore.operators.wire import decode_documents, decode_predictions
 from postscore.plans.comments import forum_kwargs
 from postscore.plans.tweets import MATCHED_TWEET_DOCUMENTS_SQL
@@ -38,11 +40,11 @@ from postscore.streaming.runner import run_available
 
 
 class RunFolders:
-    """Topics and checkpoints of one run, all under one fresh folder."""
+    """Topics and checkpoints of one run under one folder: a fresh one, or that of a run to continue."""
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, root: str | None = None):
         self.spark = spark
-        self.root = run_dir(spark, label)
+        self.root = root or run_dir(spark, label)
 
     def topic(self, name: str) -> Topic:
         return folder_topic(name, f"{self.root}/topics/{name}")
@@ -79,18 +81,18 @@ _RESULT_DDL = (
 # -- feeds to raw_documents ---------------------------------------------------------------
 
 
-def ingest_tweet_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_tweet_feed(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Stream landed tweets through the stream rules onto raw_documents as Documents."""
-    run = RunFolders(spark, "ingest-tweets")
+    run = run or RunFolders(spark, "ingest-tweets")
     rules = load_rules(read_table(spark, tables_dir, "stream_rules"))
     docs = tweets_to_documents(filter_tweets(stream_table(spark, tables_dir, "tweet_payloads"), rules))
     run_available([ingest_stream(docs, run.topic("raw_documents"), run.checkpoints("tweets"))])
     return _read_documents(run, "raw_documents")
 
 
-def ingest_comment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_comment_feed(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Stream the configured forum's comments onto raw_documents as Documents."""
-    run = RunFolders(spark, "ingest-comments")
+    run = run or RunFolders(spark, "ingest-comments")
     name = forum_kwargs(spark, tables_dir).get("subreddit_name")
     comments = stream_table(spark, tables_dir, "comment_feed")
     if name:
@@ -105,16 +107,16 @@ def _ingest_configured(spark: SparkSession, tables_dir: str, run: RunFolders) ->
     run_available([ingest_stream(docs, run.topic("raw_documents"), run.checkpoints("feeds"))])
 
 
-def ingest_configured_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_configured_feeds(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Every configured feed merged into one raw_documents stream (names checked before starting)."""
-    run = RunFolders(spark, "ingest-feeds")
+    run = run or RunFolders(spark, "ingest-feeds")
     _ingest_configured(spark, tables_dir, run)
     return _read_documents(run, "raw_documents")
 
 
-def publish_comment_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_comment_bodies(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Bare bodies of the configured forum's comments onto the raw_tweets topic."""
-    run = RunFolders(spark, "comment-bodies")
+    run = run or RunFolders(spark, "comment-bodies")
     name = forum_kwargs(spark, tables_dir).get("subreddit_name")
     comments = read_table(spark, tables_dir, "comment_feed")
     if name:
@@ -126,35 +128,35 @@ def publish_comment_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- scoring -------------------------------------------------------------------------------
 
 
-def score_document_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_document_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Score raw_documents with the production model onto the predictions topic."""
-    run = RunFolders(spark, "score")
+    run = run or RunFolders(spark, "score")
     model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
     messages = stream_table(spark, tables_dir, "document_messages")
     run_available(scoring_stream(messages, model, run.topic("predictions"), run.topic("quarantine"), run.checkpoints("score")))
     return _read_predictions(run, "predictions")
 
 
-def postprocess_prediction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def postprocess_prediction_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Flatten prediction messages into results with a scalar FAKE probability."""
-    run = RunFolders(spark, "postprocess")
+    run = run or RunFolders(spark, "postprocess")
     messages = stream_table(spark, tables_dir, "prediction_messages")
     run_available([result_stream(messages, run.topic("results"), run.checkpoints("postprocess"))])
     return _read_results(run, "results")
 
 
-def score_and_postprocess_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_and_postprocess_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Score raw_documents and publish flat results in one streaming query."""
-    run = RunFolders(spark, "score-results")
+    run = run or RunFolders(spark, "score-results")
     model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
     messages = stream_table(spark, tables_dir, "document_messages")
     run_available(pipeline_stream(messages, model, run.topic("results"), run.topic("quarantine"), run.checkpoints("pipeline")))
     return _read_results(run, "results")
 
 
-def feeds_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feeds_to_results(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """The whole service: configured feeds -> raw_documents -> scoring -> results."""
-    run = RunFolders(spark, "service")
+    run = run or RunFolders(spark, "service")
     _ingest_configured(spark, tables_dir, run)
     model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
     raw = read_topic(spark, run.topic("raw_documents"), streaming=True)
@@ -167,53 +169,44 @@ def feeds_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 INDEX_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 
 
-def export_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_search_index(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Upsert scored results into a JSON index folder keyed by document_id; the latest message wins.
 
-    Each micro-batch is merged into the index's next snapshot, so re-running
-    replaces documents instead of adding copies.
+    The results of all runs are kept in Parquet with their messages' full times and
+    positions; the index objects made from them hold the result fields only.
     """
-    run = RunFolders(spark, "export")
-    index = state_dir(spark, tables_dir, "search_index")
+    run = run or RunFolders(spark, "export")
     model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
     messages = stream_table(spark, tables_dir, "document_messages")
     rows = scored_results(messages, model, keep=INDEX_ORDER).where(F.col("document_id").isNotNull())
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, index, key="document_id", order=INDEX_ORDER, fmt="json")
-
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", run.checkpoints("export")).foreachBatch(merge)
+    scored = run.table("scored")
+    writer = rows.writeStream.format("parquet").option("path", scored).option("checkpointLocation", run.checkpoints("export"))
     run_available([writer])
-    schema = rows.schema
-    current = read_current(spark, index, "json", schema=schema)
-    if current is None:
-        return spark.createDataFrame([], schema).select(*RESULT_COLUMNS)
-    return current.select(*RESULT_COLUMNS)
+    new = spark.read.schema(rows.schema).parquet(scored)
+    latest = upsert_latest(new, state_dir(spark, tables_dir, "indexed_results"), key="document_id", order=INDEX_ORDER)
+    index = next_snapshot(spark, state_dir(spark, tables_dir, "search_index"))
+    objects = latest.select(*RESULT_COLUMNS)
+    objects.write.json(index)
+    return spark.read.schema(objects.schema).json(index)
 
 
 def partitioned_results_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive results as Parquet partitioned by day and source; re-archiving a day replaces only it."""
-    archive = state_dir(spark, tables_dir, "results_archive")
     model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
     messages = read_table(spark, tables_dir, "document_messages")
-    rows = scored_results(messages, model, keep=["msg_time"]).withColumn("day", utc_date("msg_time")).drop("msg_time")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "source")
-        .parquet(archive)
-    )
-    return spark.read.schema(rows.schema).parquet(archive).select(*RESULT_COLUMNS, "day")
+    rows = scored_results(messages, model, keep=["msg_time"]).withColumn("day", utc_date("msg_time"))
+    return archive_days(rows.select(*RESULT_COLUMNS, "day"), state_dir(spark, tables_dir, "results_archive"))
 
 
 # -- monitoring streams --------------------------------------------------------------------
 
 
-def late_post_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_post_monitor_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Flag raw_documents messages whose post was created over an hour before it reached the topic."""
-    run = RunFolders(spark, "late-posts")
+    run = run or RunFolders(spark, "late-posts")
     msgs = stream_table(spark, tables_dir, "document_messages")
-    docs = decode_documents(msgs, keep=["msg_partition", "msg_offset", "msg_time"]).where("is_valid")
+    docs = decode_documents(msgs, keep=["msg_partition", "msg_offset", "msg_time"], fields=["document_id", "created_at"])
+    docs = docs.where("is_valid")
     created = parse_iso_instant(F.col("created_at"))
     late = docs.select(
         "msg_partition", "msg_offset", "document_id", seconds_between(F.col("msg_time"), created).alias("delay_s")
@@ -224,12 +217,12 @@ def late_post_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("r.*")
 
 
-def join_documents_predictions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def join_documents_predictions_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Each raw_documents message paired with prediction messages for it within ten minutes."""
-    run = RunFolders(spark, "doc-pred-join")
-    docs = decode_documents(stream_table(spark, tables_dir, "document_messages"), keep=["msg_time"])
+    run = run or RunFolders(spark, "doc-pred-join")
+    docs = decode_documents(stream_table(spark, tables_dir, "document_messages"), keep=["msg_time"], fields=["document_id"])
     docs = docs.where(F.col("is_valid") & F.col("document_id").isNotNull())
-    preds = decode_predictions(stream_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"])
+    preds = decode_predictions(stream_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"], fields=["document_id", "class"])
     preds = preds.where(F.col("is_object") & F.col("document_id").isNotNull())
     pairs = stateful.documents_with_predictions(docs, preds)
     out = run.table("pairs")
@@ -240,72 +233,60 @@ def join_documents_predictions_stream(spark: SparkSession, tables_dir: str) -> D
     return spark.read.schema(pairs.schema).parquet(out)
 
 
-def dedupe_document_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_document_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Pass each document of raw_documents on once, from its first message."""
-    run = RunFolders(spark, "dedupe")
+    run = run or RunFolders(spark, "dedupe")
     msgs = stream_table(spark, tables_dir, "document_messages")
     docs = decode_documents(msgs, keep=["msg_partition", "msg_offset", "msg_time"])
     docs = docs.where(F.col("is_valid") & F.col("document_id").isNotNull())
-    firsts = stateful.first_per_document(docs).drop("msg_time_us")
-    out = run.table("first_documents")
-    writer = firsts.writeStream.outputMode("append").format("parquet").option("path", out).option(
-        "checkpointLocation", run.checkpoints("dedupe")
-    )
-    run_available([writer])
-    return spark.read.schema(firsts.schema).parquet(out).select("msg_partition", "msg_offset", *DOCUMENT_COLUMNS)
+    firsts = stateful.first_per_document(docs)
+    table = run.table("first_documents")
+    run_available([stateful.upsert_writer(firsts, table, run.checkpoints("dedupe"))])
+    return read_changes(spark, table, ["document_id"], firsts.schema).select("msg_partition", "msg_offset", *DOCUMENT_COLUMNS)
 
 
-def hourly_class_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_class_counts_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Prediction messages per hour, source and class, kept current as windows change."""
-    run = RunFolders(spark, "hourly-counts")
-    preds = decode_predictions(stream_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"])
+    run = run or RunFolders(spark, "hourly-counts")
+    preds = decode_predictions(stream_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"], fields=["source", "class"])
     counts = stateful.hourly_class_counts(preds)
     table = run.table("hourly_counts")
     key = ["window_start", "source", "class"]
-    run_available([stateful.upsert_writer(counts, table, key, run.checkpoints("hourly"))])
-    return read_current(spark, table).select(*key, "n")
+    run_available([stateful.upsert_writer(counts, table, run.checkpoints("hourly"))])
+    return read_changes(spark, table, key, counts.schema).select(*key, "n")
 
 
-def rule_tag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rule_tag_counts_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Matched tweets per stream rule in 15-minute windows of arrival time."""
-    run = RunFolders(spark, "rule-counts")
+    run = run or RunFolders(spark, "rule-counts")
     rules = load_rules(read_table(spark, tables_dir, "stream_rules"))
     tagged = tag_tweets(stream_table(spark, tables_dir, "tweet_payloads"), rules)
     counts = stateful.rule_window_counts(tagged)
     table = run.table("rule_counts")
     key = ["window_start", "rule_id"]
-    run_available([stateful.upsert_writer(counts, table, key, run.checkpoints("rules"))])
-    current = read_current(spark, table)
-    if current is None:
-        return spark.createDataFrame([], "window_start timestamp, rule_id string, tag string, n_tweets bigint")
-    return current.select("window_start", "rule_id", "tag", "n_tweets")
+    run_available([stateful.upsert_writer(counts, table, run.checkpoints("rules"))])
+    return read_changes(spark, table, key, counts.schema).select("window_start", "rule_id", "tag", "n_tweets")
 
 
-def author_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_burst_sessions(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Bursts of activity per account: sessions with a ten-minute gap and at least five tweets."""
-    run = RunFolders(spark, "sessions")
+    run = run or RunFolders(spark, "sessions")
     sessions = stateful.author_sessions(stream_table(spark, tables_dir, "tweet_payloads"))
     table = run.table("sessions")
     run_available([stateful.session_writer(sessions, table, run.checkpoints("sessions"))])
-    current = read_current(spark, table)
-    if current is None:
-        return spark.createDataFrame([], "author_id string, session_start timestamp, session_end timestamp, n_tweets bigint")
-    return current.where(F.col("n_tweets") >= 5).select("author_id", "session_start", "session_end", "n_tweets")
+    return read_current(spark, table, sessions.schema).where(F.col("n_tweets") >= 5)
 
 
-def fake_share_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fake_share_alerts_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Hours in which a source's share of FAKE predictions is unusually high."""
-    run = RunFolders(spark, "alerts")
-    preds = decode_predictions(stream_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"])
+    run = run or RunFolders(spark, "alerts")
+    preds = decode_predictions(stream_table(spark, tables_dir, "prediction_messages"), keep=["msg_time"], fields=["source", "class"])
     windows = stateful.fake_share_windows(preds)
     table = run.table("hourly_share")
-    run_available([stateful.upsert_writer(windows, table, ["window_start", "source"], run.checkpoints("alerts"))])
-    current = read_current(spark, table)
-    if current is None:
-        return spark.createDataFrame([], "window_start timestamp, source string, n bigint, n_fake bigint, share double")
-    found = stateful.alerts(current)
-    found.write.parquet(run.table("alerts"))
-    return spark.read.parquet(run.table("alerts"))
+    run_available([stateful.upsert_writer(windows, table, run.checkpoints("alerts"))])
+    alerts = next_snapshot(spark, run.table("alerts"))
+    stateful.alerts(read_changes(spark, table, ["window_start", "source"], windows.schema)).write.parquet(alerts)
+    return spark.read.parquet(alerts)
 
 
 def score_landed_folder(spark: SparkSession, tables_dir: str, landed: str, run: RunFolders) -> list:

@@ -25,14 +25,16 @@ from postscore.operators.model import (
     production_estimator,
     train_classifier,
 )
+from postscore.operators.rules import load_rules, matched_rules, with_tokens
 from postscore.plans.common import (
     BARE_SCORING_SQL,
     CAND_SCORING_SQL,
     CANDIDATE_MODEL,
     PROD_SCORING_SQL,
     PRODUCTION_MODEL,
+    fake_share,
     model_ids,
-    run_store,
+    model_store,
     stored_model,
     valid_documents,
 )
@@ -71,7 +73,7 @@ def train_production_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = labelled_posts(spark, tables_dir).select("post_id", "text", "label")
     train, test = posts.where(~_held_out()), posts.where(_held_out())
     model = train_classifier(train)
-    store = run_store(spark, "trained")
+    store = model_store(spark, tables_dir)
     store.save("production", model)
     reloaded = store.load("production")
     fitted = _p(classify(test, model)).select("post_id", F.col("p").alias("p_fit"))
@@ -115,12 +117,12 @@ def train_alternative_classifier(spark: SparkSession, tables_dir: str) -> DataFr
     posts = labelled_posts(spark, tables_dir).select("post_id", "text", "label")
     train, test = posts.where(~_held_out()), posts.where(_held_out())
     model = alternative_estimator().fit(train)
-    store = run_store(spark, "trained")
+    store = model_store(spark, tables_dir)
     store.save("alternative", model)
     reloaded = store.load("alternative")
     auc = area_under_roc(_p(classify(test, reloaded)), score="p")
     # The saved model runs through the same scoring step as the production model.
-    docs = valid_documents(spark, tables_dir).select("msg_partition", "msg_offset", "document_id", "text")
+    docs = valid_documents(spark, tables_dir, ["document_id"]).select("msg_partition", "msg_offset", "document_id", "text")
     classify(docs, reloaded).write.format("noop").mode("overwrite").save()
     counts = posts.agg(
         F.sum((~_held_out()).cast("long")).alias("n_train"), F.sum(_held_out().cast("long")).alias("n_test")
@@ -163,6 +165,27 @@ def tune_regularization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, mean_auc double, chosen boolean")
 
 
+def rule_precision_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream rule, the labelled posts it matches and the share of them labelled FAKE.
+
+    Posts carry no retweet or reply flags, so only a rule's terms and language count.
+    """
+    table = read_table(spark, tables_dir, "stream_rules")
+    posts = with_tokens(labelled_posts(spark, tables_dir).select("label", "lang", "text"), F.col("text"), "tokens")
+    matched = matched_rules(load_rules(table), F.col("tokens"), F.col("lang"), F.lit(False), F.lit(False))
+    counts = posts.select("label", F.explode(matched["id"]).alias("rule_id")).groupBy("rule_id").agg(
+        F.count("*").alias("n_posts"), F.count_if(F.col("label") == 1.0).alias("n_fake")
+    )
+    rules = table.select(F.col("id").alias("rule_id"), "tag")
+    return rules.join(counts, "rule_id", "left").select(
+        "rule_id",
+        "tag",
+        F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"),
+        F.coalesce("n_fake", F.lit(0)).cast("bigint").alias("n_fake"),
+        fake_share("n_fake", "n_posts").alias("fake_share"),
+    )
+
+
 def _scored_posts(spark: SparkSession, tables_dir: str, model_id: str) -> DataFrame:
     posts = labelled_posts(spark, tables_dir).select("post_id", "text", "label")
     return _p(classify(posts, stored_model(spark, tables_dir, model_id)))
@@ -329,3 +352,17 @@ SELECT term, n_fake, n_real,
        ln((n_fake + 1) / (totals.f - n_fake + 1)) - ln((n_real + 1) / (totals.r - n_real + 1)) AS log_odds
 FROM c, totals
 """
+
+RULE_PRECISION_SQL = """
+WITH posts AS (
+    SELECT label, lang, regexp_extract_all(lower(text), '[a-z0-9_]+') AS tokens
+    FROM (SELECT DISTINCT ON (post_id) * FROM training_posts) WHERE text IS NOT NULL AND label IS NOT NULL
+), hits AS (
+    SELECT r.id, p.label FROM stream_rules r
+    JOIN posts p ON list_has_any(p.tokens, list_transform(r.any_terms, lambda x: lower(x)))
+                AND (r.lang IS NULL OR r.lang = p.lang)
+)
+SELECT r.id AS rule_id, r.tag, count(h.id) AS n_posts, count(*) FILTER (WHERE h.label = 1) AS n_fake,
+       CASE WHEN count(h.id) > 0 THEN count(*) FILTER (WHERE h.label = 1) / count(h.id) END AS fake_share
+FROM stream_rules r LEFT JOIN hits h ON h.id = r.id GROUP BY r.id, r.tag
+"""

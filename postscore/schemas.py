@@ -121,15 +121,3 @@ RAW_COMMENT_SCHEMA = T.StructType(
         T.StructField("subreddit", T.StringType()),
     ]
 )
-
-# A structured stream rule: any of the terms, optional language, two exclusions.
-RULE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("any_terms", T.ArrayType(T.StringType())),
-        T.StructField("lang", T.StringType()),
-        T.StructField("exclude_retweets", T.BooleanType()),
-        T.StructField("exclude_replies", T.BooleanType()),
-    ]
-)

@@ -8,7 +8,6 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,31 +39,30 @@ def build_session(master: str | None = None, app_name: str = "postscore", **conf
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this application's files.
+    """The shared folder for the jobs' files, the same in every application that names it.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    A local session without one gets a fresh temporary folder, which also
-    becomes its checkpoint folder; a cluster session without one is an error.
+    Read from ``spark.checkpoint.dir``, or else the folder given to
+    ``setCheckpointDir``.  A local session without either gets a fresh temporary
+    folder, which also becomes its checkpoint folder; a cluster session without one
+    is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="postscore-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        # Spark keeps each application's checkpoints in a folder of its own below the given one.
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="postscore-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared root for one run of one job."""
-    path = f"{work_root(spark)}/{_RUNS}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A folder name of its own under the shared root for one run of one job."""
+    return f"{work_root(spark)}/{_RUNS}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:

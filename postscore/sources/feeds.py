@@ -15,16 +15,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postscore.operators.normalize import normalize_comments, normalize_tweets
 from postscore.operators.rules import filter_subreddit, filter_tweets, load_rules
 from postscore.schemas import DOCUMENT_COLUMNS
 from postscore.sources.tables import read_table, stream_table
 
-# Upper bound on configured feeds read to the driver.
-MAX_FEEDS = 1000
-
 
 @dataclass(frozen=True)
 class FeedConfig:
@@ -70,9 +66,7 @@ def parse_config(config: DataFrame | Sequence[FeedConfig] | dict) -> list[FeedCo
     if isinstance(config, dict):
         return [FeedConfig(p["name"], dict(p.get("kwargs") or {}), i) for i, p in enumerate(config["producers"])]
     if isinstance(config, DataFrame):
-        rows = config.orderBy("position").limit(MAX_FEEDS + 1).collect()
-        if len(rows) > MAX_FEEDS:
-            raise ValueError(f"more than {MAX_FEEDS} configured feeds")
+        rows = config.orderBy("position").collect()
         return [FeedConfig(r["name"], json.loads(r["kwargs"] or "{}"), r["position"]) for r in rows]
     return list(config)
 
@@ -116,14 +110,5 @@ def comment_feed(ctx: FeedContext, kwargs: dict) -> DataFrame:
     return normalize_comments(comments)
 
 
-def comment_bodies_source(ctx: FeedContext, kwargs: dict) -> DataFrame:
-    """Comments of the configured forum with a body, for publishing bare bodies."""
-    comments = ctx.table(kwargs.get("table", "comment_feed"))
-    name = kwargs.get("subreddit_name")
-    if name:
-        comments = filter_subreddit(comments, name)
-    return comments.where(F.col("body").isNotNull())
-
-
 register_feed("twitter", tweet_feed)
 register_feed("reddit_comments", comment_feed)

@@ -17,11 +17,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postscore.operators.model import classify, flatten_probability
-from postscore.operators.wire import decode_documents, decode_predictions, rejection_reason
+from postscore.operators.wire import decode_documents, decode_predictions, quarantine
 from postscore.schemas import DOCUMENT_COLUMNS, PREDICTION_COLUMNS, RESULT_COLUMNS
 from postscore.sources.topics import Topic, encode_messages, topic_writer
 
@@ -32,9 +31,7 @@ def _checkpoint(root: str, name: str) -> str:
 
 def quarantine_writer(messages: DataFrame, topic: Topic, checkpoint_root: str, keep: Sequence[str] = ()) -> DataStreamWriter:
     """Messages that cannot be scored, as JSON {position..., value, reason}, into a quarantine topic."""
-    reason = rejection_reason("value")
-    bad = messages.select(*keep, "value", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return topic_writer(encode_messages(bad), topic, _checkpoint(checkpoint_root, "quarantine"))
+    return topic_writer(encode_messages(quarantine(messages, keep=keep)), topic, _checkpoint(checkpoint_root, "quarantine"))
 
 
 def scored_documents(messages: DataFrame, model: Transformer, keep: Sequence[str] = ()) -> DataFrame:

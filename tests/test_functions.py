@@ -3,12 +3,13 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postscore.functions import (
     class_label,
     epoch_to_iso,
     find_author,
-    is_json_object,
+    json_object,
     model_tokens,
     normalize_whitespace,
     parse_iso_instant,
@@ -17,6 +18,9 @@ from postscore.functions import (
 )
 
 
+TEXT = T.StructType([T.StructField("text", T.StringType())])
+
+
 def one(spark, col, value, ddl):
     return spark.createDataFrame([(value,)], f"v {ddl}").select(col.alias("r")).first()["r"]
 
@@ -72,7 +76,7 @@ def test_json_object_detection(spark):
     # Made-up messages covering every malformed shape the topic can carry.
     cases = {'{"a":1}': True, "{}": True, '{"p":NaN}': True, '{"a": "x': False, "": False, "[1]": False, "42": False, "null": False}
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "v string")
-    got = {r["v"]: r["o"] for r in df.select("v", is_json_object("v").alias("o")).collect()}
+    got = {r["v"]: r["o"] for r in df.select("v", json_object("v", TEXT).isNotNull().alias("o")).collect()}
     assert got.pop(None) is False
     assert got == cases
 

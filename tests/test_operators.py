@@ -70,7 +70,7 @@ def test_replace_groups_leaves_other_groups(spark, tmp_path):
     from postscore.operators.snapshots import replace_groups
 
     root = str(tmp_path / "scores")
-    replace_groups(spark.createDataFrame([(1, "m1", 0.1), (1, "m2", 0.2)], "id int, model string, p double"), root, "model")
-    out = replace_groups(spark.createDataFrame([(1, "m1", 0.9)], "id int, model string, p double"), root, "model")
+    replace_groups(spark.createDataFrame([(1, "m1", 0.1), (1, "m2", 0.2)], "id int, model string, p double"), root, "model", ["m1", "m2"])
+    out = replace_groups(spark.createDataFrame([(1, "m1", 0.9)], "id int, model string, p double"), root, "model", ["m1"])
     got = sorted((r["model"], r["p"]) for r in out.collect())
     assert got == [("m1", 0.9), ("m2", 0.2)]
