@@ -97,7 +97,8 @@ def json_object(value: Column | str, schema: T.StructType) -> Column:
     # known last one, the text is read to its end, and a second value in it makes the list longer.
     listed = F.concat(F.lit("["), _col(value), F.lit("\n,{}]"))
     parsed = F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    # Named by a lambda, the parse stands in the expression once and runs once.
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, F.get(p, 0))), 0)
 
 
 def fake_probability(values: Column | str) -> Column:

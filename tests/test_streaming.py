@@ -1,11 +1,17 @@
 """Streaming jobs: stream equals batch, fused equals two stages, feed configuration checks."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from postscore.plans import common, service
 from postscore.schemas import RESULT_COLUMNS
+from postscore.operators.snapshots import archive_days, read_changes, read_current
 from postscore.sources.feeds import FeedConfig, FeedContext, read_feeds
+from postscore.sources.tables import stream_table
+from postscore.streaming import stateful
+from postscore.streaming.runner import run_available
 
 
 def same(a, b):
@@ -41,3 +47,52 @@ def test_bodies_with_newlines_stay_one_message(spark, sf_small):
         (F.lower("subreddit") == "healthdebate") & F.col("body").isNotNull()
     )
     assert bodies.count() == expected.count()
+
+
+def micro_batches(spark, df, root, name):
+    """The rows as a table of four files, streamed one file at a time."""
+    df.repartition(4).write.parquet(f"{root}/{name}.parquet")
+    return stream_table(spark, root, name, max_files_per_trigger=1)
+
+
+def test_sessions_do_not_depend_on_micro_batches(spark, tmp_path):
+    start = dt.datetime(2026, 3, 1)
+    # Minutes of one account's tweets over days: exactly ten minutes apart stays one session.
+    minutes = [0, 10, 20, 31, 5000, 5004, 5014, 9000]
+    rows = [("a", start + dt.timedelta(minutes=m)) for m in minutes]
+    df = spark.createDataFrame(rows, "author string, received_at timestamp")
+    df = df.select("received_at", F.struct(F.col("author").alias("author_id")).alias("data"))
+    sessions = stateful.author_sessions(micro_batches(spark, df, str(tmp_path), "tweets"))
+    run_available([stateful.session_writer(sessions, f"{tmp_path}/out", f"{tmp_path}/checkpoint")])
+    got = read_current(spark, f"{tmp_path}/out", sessions.schema).orderBy("session_start").collect()
+    want = [(0, 20, 3), (31, 31, 1), (5000, 5014, 3), (9000, 9000, 1)]
+    at = lambda m: start + dt.timedelta(minutes=m)
+    assert [tuple(r)[1:] for r in got] == [(at(a), at(b + 10), n) for a, b, n in want]
+
+
+def test_first_message_wins_in_any_micro_batch(spark, tmp_path):
+    empty = {c: None for c in ("source", "type", "author_id", "author_name", "author_username", "created_at", "location")}
+    rows = [(f"d{i % 3}", 0, i, dt.datetime(2026, 3, 1 + i % 5), f"text {i}") for i in range(12)]
+    df = spark.createDataFrame(rows, "document_id string, msg_partition int, msg_offset bigint, msg_time timestamp, text string")
+    df = df.select("*", *[F.lit(v).cast("array<double>" if c == "location" else "string").alias(c) for c, v in empty.items()])
+    firsts = stateful.first_per_document(micro_batches(spark, df, str(tmp_path), "messages"))
+    run_available([stateful.upsert_writer(firsts, f"{tmp_path}/out", f"{tmp_path}/checkpoint")])
+    got = {r["document_id"]: r["msg_offset"] for r in read_changes(spark, f"{tmp_path}/out", ["document_id"], firsts.schema).collect()}
+    assert got == {d: min((t, o) for i, _, o, t, _ in rows if i == d)[1] for d in ("d0", "d1", "d2")}
+
+
+def test_archived_day_is_replaced_whole(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame([(s, t, dt.date(2026, 3, d)) for s, t, d in values], "source string, text string, day date")
+
+    root = str(tmp_path / "archive")
+    archive_days(rows(("", "a", 1), (None, "b", 1), ("x", "c", 2)), root)
+    got = archive_days(rows(("x", "d", 1), ("", "e", 1)), root)
+    assert sorted((r["source"], r["text"], r["day"].day) for r in got.collect()) == [("", "e", 1), ("x", "c", 2), ("x", "d", 1)]
+
+
+def test_second_call_on_the_same_folders_reads_only_new_input(spark, sf_small):
+    run = service.RunFolders(spark, "postprocess")
+    first = service.postprocess_prediction_stream(spark, sf_small, run).count()
+    again = service.RunFolders(spark, "postprocess", run.root)
+    assert service.postprocess_prediction_stream(spark, sf_small, again).count() == first > 0

@@ -42,6 +42,29 @@ def test_prediction_struct_and_nan(spark):
     assert row["prediction"] != row["prediction"]
 
 
+def test_every_message_is_either_valid_or_quarantined(spark):
+    # Made-up messages; the value says whether the model can score it, or why not.
+    cases = {
+        '{"text":"a"}': "valid",
+        ' {"text":""}\n': "valid",
+        '{"text":"a","prediction":NaN}': "valid",
+        '{"text":"a","location":"abc"}': "valid",
+        '{"text":"a","text":"b"}': "valid",
+        '{"text":null}': "no_text",
+        '{"text":"a"} xyz': "not_object",
+        '{"text":"a"}{"text":"b"}': "not_object",
+        '{"text":"a"},{"text":"b"}': "not_object",
+        "{'text':'a'}": "not_object",
+        '[{"text":"a"}]': "not_object",
+        '{"text":"a"}]': "not_object",
+    }
+    df = spark.createDataFrame([(v,) for v in cases], "value string")
+    got = {r["value"]: "valid" for r in decode_documents(df).where("is_valid").collect()}
+    listed = {r["value"]: r["reason"] for r in quarantine(df).collect()}
+    assert not got.keys() & listed.keys()
+    assert got | listed == cases
+
+
 text = st.one_of(st.none(), st.text(max_size=30))
 
 
