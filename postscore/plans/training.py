@@ -42,6 +42,7 @@ from postscore.sources.tables import read_table
 
 HOLDOUT_MODULUS = 5
 REG_GRID = [0.01, 0.03, 0.1, 0.3, 1.0]
+FOLDS = 3
 
 
 def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,13 +153,19 @@ def cross_source_generalization(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def tune_regularization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pick the L2 penalty by 3-fold cross-validated AUC over a grid; one row per value tried."""
-    posts = labelled_posts(spark, tables_dir).select("text", "label")
+    """Pick the L2 penalty by 3-fold cross-validated AUC over a grid; one row per value tried.
+
+    A post's id decides its fold, so a partition that is computed again keeps its posts apart.
+    """
+    fold = F.pmod(F.xxhash64("post_id"), F.lit(FOLDS)).cast("int")
+    posts = labelled_posts(spark, tables_dir).select("text", "label", fold.alias("fold"))
     estimator = production_estimator(TrainingSettings())
     lr = estimator.getStages()[-1]
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build()
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=7, parallelism=2)
+    cv = CrossValidator(
+        estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS, foldCol="fold", parallelism=2
+    )
     fitted = cv.fit(posts)
     best = max(range(len(REG_GRID)), key=lambda i: fitted.avgMetrics[i])
     rows = [(REG_GRID[i], float(fitted.avgMetrics[i]), i == best) for i in range(len(REG_GRID))]

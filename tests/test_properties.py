@@ -108,3 +108,9 @@ def test_cross_source_counts(spark, sf_small):
     held = counts[counts["held"]].groupby("source")["n"].sum().to_dict()
     assert {s: r["n"] for s, r in got.items()} == held
     assert all(r["auc"] >= 0.7 for r in got.values() if r["n"] >= 100)
+
+
+def test_regularization_choice_has_the_best_auc(spark, sf_small):
+    first = sorted(training.tune_regularization(spark, sf_small).collect())
+    assert [r.reg_param for r in first] == sorted(training.REG_GRID)
+    assert [r.mean_auc for r in first if r.chosen] == [max(r.mean_auc for r in first)]
