@@ -31,7 +31,9 @@ END = 1
 #: Pieces packed together, about.
 GROUP = 30_000
 #: Words kept with their tokens; beyond it a task starts to collect anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+#: Words tokenised at once.
+BATCH_WORDS = 5_000
 
 #: Words as they are written.
 WRITTEN = byte_table(bytes([0x20, *range(0x09, 0x0E)]), lower=False)
@@ -53,12 +55,15 @@ class WordTokens:
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        coded = []
+        for k in range(0, len(texts), BATCH_WORDS):
+            found = self.tokenizer.encode_batch_fast(texts[k : k + BATCH_WORDS], add_special_tokens=False)
+            coded += [np.array(e.ids, np.uint32) for e in found]
         size = np.fromiter(map(len, coded), np.int64, len(coded))
         end = self.used + int(size.sum())
         if end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(end, len(self.ids)), np.uint32)])
-        self.ids[self.used : end] = [i for ids in coded for i in ids]
+        self.ids[self.used : end] = np.concatenate(coded)
         at = np.searchsorted(self.hashes, hashes)
         self.first = np.insert(self.first, at, self.used + np.cumsum(size) - size)
         self.size = np.insert(self.size, at, size)
@@ -102,7 +107,7 @@ def _cut(path: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(path)
         for batch in batches:
-            for part in slices(batch[1], limit=1_000_000):
+            for part in slices(batch[1]):
                 ids, bounds = tokens.encode(part, end)
                 raw = memoryview(ids.astype("<u4").tobytes())
                 sizes = np.diff(bounds)
