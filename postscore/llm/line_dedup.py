@@ -6,8 +6,9 @@ line brings its substrings at those places as keys (see ``candidates``), and lin
 share none are never compared.  What is left is verified with a banded edit distance that
 holds a whole band in one machine word and works on many pairs at once.
 
-Of each class of like lines one stays, and the others are cut from their documents.  Short
-lines are left alone: headings and greetings may repeat.
+Every line with a word takes part; the shorter two lines are, the fewer edits may lie between
+them.  Of each class of like lines one stays, and the others are cut from their documents.  Short
+lines also meet by chance, so a class of them is spared until it stands in ``WIDE`` documents.
 """
 
 from __future__ import annotations
@@ -21,14 +22,18 @@ from pyspark.sql import functions as F
 
 from postscore.llm import groups
 from postscore.llm.candidates import PACKED, KeySender, meet
-from postscore.llm.words import byte_table, mix, slices, span_hashes, words
+from postscore.llm.words import ALNUM, byte_table, mix, slices, span_hashes, words
 from postscore.operators.graph import component_roots
 from postscore.session import work_root
 
-#: Shortest line that counts, in bytes of UTF-8.
-MIN_BYTES = 40
-#: Bytes that may be inserted, deleted or replaced between like lines.
+#: Documents from which on a class of like lines is cut, whatever its length.
+WIDE = 3
+#: Bytes of UTF-8 from which on a line doesn't repeat by chance, so that any repeat is cut.
+LONG = 40
+#: Bytes that may be inserted, deleted or replaced between like lines, at most.
 EDITS = 2
+#: Bytes a line needs for each edit.
+BYTES_PER_EDIT = 20
 #: Bytes of lines in one cell of a large block.
 CELL_BYTES = 1_000_000
 #: Pairs listed at once, and pairs verified at once.
@@ -41,16 +46,22 @@ LINES = byte_table(b"\n", lower=False)
 _U = np.uint64
 
 
-def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, line): lines within ``edits`` of each other share a key.
+def allowed(size: np.ndarray, edits: int) -> np.ndarray:
+    """Edits allowed between two lines, the shorter of which has ``size`` bytes."""
+    return np.minimum(size // BYTES_PER_EDIT, edits)
+
+
+def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, line): different lines that are alike share a key.
 
     For a partner shorter by ``less`` bytes, segment i of its ``edits + 1`` can only stand
     where at most i edits come before it and ``edits - i`` after it.
     """
     size = ends - starts
-    keys, lines = [], []
-    for less in range(edits + 1):
+    keys, lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for edits, less in [(e, less) for e in range(1, most + 1) for less in range(e + 1)]:
         partner = size - less
+        meant = allowed(partner, most) == edits
         short, longer = np.divmod(partner, edits + 1)
         for i in range(edits + 1):
             # The last segments are one longer where the length doesn't divide evenly.
@@ -58,7 +69,7 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
             first = i * short + np.maximum(0, i - (edits + 1 - longer))
             for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1):
                 at = first + shift
-                fits = np.flatnonzero((at >= 0) & (at + length <= size) & (length > 0))
+                fits = np.flatnonzero(meant & (at >= 0) & (at + length <= size) & (length > 0))
                 a = starts[fits] + at[fits]
                 place = (partner[fits].astype(np.uint64) << _U(8)) + _U(i)
                 keys.append(mix(span_hashes(sums, a, a + length[fits]) ^ mix(place)))
@@ -142,18 +153,20 @@ def within_edits(data: np.ndarray, one: np.ndarray, two: np.ndarray, edits: int)
     return like
 
 
-def _send(parts: int, min_bytes: int, edits: int):
+def _send(parts: int, edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = KeySender(parts)
         for batch in batches:
             rows = batch[0].to_numpy()
             for part in slices(batch[1]):
                 found = words(part, LINES)
-                long = np.flatnonzero(found.ends - found.starts >= min_bytes)
-                if not len(long):
+                letters = np.concatenate([[0], np.cumsum(ALNUM[part.data] != 0)])
+                has_word = letters[found.ends] > letters[found.starts]
+                taken = np.flatnonzero(has_word | (found.ends - found.starts >= LONG))
+                if not len(taken):
                     continue
-                starts, ends, items = found.starts[long], found.ends[long], found.hashes[long].view(np.int64)
-                text = np.searchsorted(found.bounds, long, "right") - 1
+                starts, ends, items = found.starts[taken], found.ends[taken], found.hashes[taken].view(np.int64)
+                text = np.searchsorted(found.bounds, taken, "right") - 1
                 breaks = np.concatenate([[0], np.cumsum(part.data == 10)])
                 number = breaks[starts] - breaks[part.bounds[text]]
                 sender.tell(rows[part.rows][text], items, ((ends - starts) << 32) + number)
@@ -199,12 +212,15 @@ def _compare(edits: int):
             # Of two cells, only pairs across them; either cell is also compared with itself elsewhere.
             open_ = (roots[a] != roots[b]) & (np.abs(size[a] - size[b]) <= edits) & (~mixed[a] | (side[a] != side[b]))
             a, b = a[open_], b[open_]
-            order = np.argsort(size[a], kind="stable")
-            for k in range(0, len(order), PAIRS):
-                x, y = a[order[k : k + PAIRS]], b[order[k : k + PAIRS]]
-                like = within_edits(part.data, spans[x], spans[y], edits)
-                for p, q in zip(x[like].tolist(), y[like].tolist()):
-                    linked.join(p, q)
+            most = allowed(np.minimum(size[a], size[b]), edits)
+            for e in range(1, edits + 1):
+                these = np.flatnonzero((most == e) & (np.abs(size[a] - size[b]) <= e))
+                order = these[np.argsort(size[a[these]], kind="stable")]
+                for k in range(0, len(order), PAIRS):
+                    x, y = a[order[k : k + PAIRS]], b[order[k : k + PAIRS]]
+                    like = within_edits(part.data, spans[x], spans[y], e)
+                    for p, q in zip(x[like].tolist(), y[like].tolist()):
+                        linked.join(p, q)
         roots = linked.roots()
         found = np.flatnonzero(roots != np.arange(len(roots)))
         items = table["item"].to_numpy()
@@ -213,12 +229,12 @@ def _compare(edits: int):
     return run
 
 
-def repeated_lines(texts: DataFrame, min_bytes: int, edits: int) -> DataFrame:
+def repeated_lines(texts: DataFrame, edits: int, wide: int) -> DataFrame:
     """(row, lines): numbers of the lines to cut, from 0, for each row of ``texts`` (row, text) that has any."""
     spark = texts.sparkSession
     work_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    met = meet(texts.mapInArrow(_send(parts, min_bytes, edits), PACKED), parts).checkpoint()
+    met = meet(texts.mapInArrow(_send(parts, edits), PACKED), parts).checkpoint()
     lines = met.where("c is not null").selectExpr("a as row", "b as item", "int(c & 4294967295) as line", "c >> 32 as size")
     blocks = component_roots(met.where("c is null").select("a", "b")).toDF("item", "block")
     members = lines.join(blocks, "item").groupBy("block", "item").agg(F.min(F.struct("row", "line", "size")).alias("at"))
@@ -246,9 +262,16 @@ def repeated_lines(texts: DataFrame, min_bytes: int, edits: int) -> DataFrame:
     picked = picked.mapInArrow(_pick, "block bigint, i int, j int, side int, item bigint, text string")
     like = component_roots(groups.map_groups(picked, ["block", "i", "j"], _compare(edits), "a bigint, b bigint"))
     classed = lines.join(like.toDF("item", "root"), "item", "left").select(
-        "row", "line", F.coalesce("root", "item").alias("class")
+        "row", "line", "size", F.coalesce("root", "item").alias("class")
+    )
+    # Each document counts once, however often it holds the line.
+    within = classed.groupBy("class", "row").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    kept = (
+        within.groupBy("class")
+        .agg(F.min("row").alias("keeper"), F.count("*").alias("docs"), F.sum("n").alias("n"), F.max("size").alias("size"))
+        .where((F.col("n") > 1) & ((F.col("docs") >= wide) | (F.col("size") >= LONG)))
+        .select("class", "keeper")
     )
-    kept = classed.groupBy("class").agg(F.min("row").alias("keeper"), F.count("*").alias("n")).where("n > 1")
     again = classed.join(kept, "class")
     first = again.where("row = keeper").groupBy("class").agg(F.min("line").alias("first"))
     return (
@@ -260,18 +283,20 @@ def repeated_lines(texts: DataFrame, min_bytes: int, edits: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, edits: int = EDITS) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = EDITS, wide: int = WIDE) -> DataFrame:
     """``docs`` with each class of like lines left in one place only, and the column ``cut_lines``.
 
-    Lines end at a line feed.  Those of at least ``min_bytes`` bytes are alike if at most
-    ``edits`` bytes are inserted, deleted or replaced, directly or over lines in between.
+    Lines end at a line feed.  Two are alike if at most ``edits`` bytes are inserted, deleted or
+    replaced, one for each ``BYTES_PER_EDIT`` bytes of the shorter, directly or over lines in
+    between.  A class whose lines all have less than ``LONG`` bytes stays if fewer than ``wide``
+    documents hold it; lines below that length without a letter or digit always stay.
     cut_lines is the number of lines taken from the text.  All rows stay, and so do their other
     columns; null and empty texts stay as they are.  Rows equal in doc_id and text count as one
     document and keep the same lines.
     """
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("row"), "text").where("text is not null")
-    cuts = repeated_lines(texts, min_bytes, edits)
+    cuts = repeated_lines(texts, edits, wide)
     columns = [c for c in docs.columns if c != "cut_lines"]
     joined = groups.join_few(docs.select(key.alias("row"), *columns), cuts, "row", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
