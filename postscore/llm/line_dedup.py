@@ -283,7 +283,7 @@ def repeated_lines(texts: DataFrame, edits: int, wide: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, edits: int = EDITS, wide: int = WIDE) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = EDITS, wide: int = WIDE, key: str | None = None) -> DataFrame:
     """``docs`` with each class of like lines left in one place only, and the column ``cut_lines``.
 
     Lines end at a line feed.  Two are alike if at most ``edits`` bytes are inserted, deleted or
@@ -291,14 +291,15 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, wide: int = WIDE) -> DataFr
     between.  A class whose lines all have less than ``LONG`` bytes stays if fewer than ``wide``
     documents hold it; lines below that length without a letter or digit always stay.
     cut_lines is the number of lines taken from the text.  All rows stay, and so do their other
-    columns; null and empty texts stay as they are.  Rows equal in doc_id and text count as one
-    document and keep the same lines.
+    columns; null and empty texts stay as they are.  ``key`` names a
+    column with a different whole number in each row; without one, rows equal in doc_id and text
+    count as one document and keep the same lines.
     """
-    key = F.xxhash64("doc_id", "text")
-    texts = docs.select(key.alias("row"), "text").where("text is not null")
+    row = (F.col(key) if key else F.xxhash64("doc_id", "text")).alias("row")
+    texts = docs.select(row, "text").where("text is not null")
     cuts = repeated_lines(texts, edits, wide)
     columns = [c for c in docs.columns if c != "cut_lines"]
-    joined = groups.join_few(docs.select(key.alias("row"), *columns), cuts, "row", "left")
+    joined = groups.join_few(docs.select(row, *columns), cuts, "row", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
     return joined.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(left)).select(
         *columns, F.coalesce(F.size("lines"), F.lit(0)).alias("cut_lines")
