@@ -1,8 +1,8 @@
 """Secrets in texts: known forms by pattern, random strings by how badly they compress into tokens.
 
 A vocabulary learned from ordinary text covers names and words with few tokens.  A random
-string falls apart: it has few characters for each token.  Long strings that mix digits
-with letters are put to this test unless they are digests of a usual length or identifiers.
+string falls apart: it has few characters for each token.  All strings with a letter are put
+to this test unless they are digests of a usual length, UUIDs, or words joined to a name.
 """
 
 from __future__ import annotations
@@ -25,15 +25,20 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Strings looked at: at least this long, of characters that keys are written in.
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 #: Fewer characters for each token than this mean a random string.
 CHARS_PER_TOKEN = 2.2
+#: The same for strings of less than ``SHORT`` characters, where single words vary more.
+SHORT, CHARS_PER_TOKEN_SHORT = 20, 1.8
 #: Lengths of usual digests in hexadecimal (MD5, SHA-1, SHA-256, SHA-512).
 DIGESTS = {32, 40, 64, 128}
-#: UUIDs, numbers, and names of words joined by - or _ with digits at the end of a word.
-IDENTIFIER = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=+/-]+|([A-Za-z]+[0-9]{0,4}|[0-9]{1,4})([_/-]+([A-Za-z]+[0-9]{0,4}|[0-9]{1,4}))*[_/=-]*"
-)
+UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: What joins the parts of a name, and a part: letters with a few digits around them.
+JOINT = re.compile(r"[_/=+-]+")
+PART = re.compile(r"[0-9]{0,4}([A-Za-z]*)[0-9]{0,4}")
+#: Letters written like a word; with fewer than ``TELLING`` of them, rare words look random too.
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+TELLING = 12
 #: How a rank file's vocabulary splits text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -47,13 +52,29 @@ def _encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_name(string: str, encoding) -> bool:
+    """Whether every part of the string is a number or a word, which takes few tokens."""
+    for part in JOINT.split(string):
+        match = PART.fullmatch(part)
+        if not match:
+            return False
+        letters = match[1]
+        if not letters or len(letters) < TELLING and WORD.fullmatch(letters):
+            continue
+        tokens = len(encoding.encode_ordinary(letters))
+        if tokens > 2 and len(letters) < CHARS_PER_TOKEN * tokens:
+            return False
+    return True
+
+
 def is_random(string: str, encoding) -> bool:
-    """Whether a long string has too few characters for each token to be a name or a word."""
-    if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
+    """Whether a string has too few characters for each token to be a name or a word."""
+    if len(string) < TELLING and WORD.fullmatch(string) or not re.search("[A-Za-z]", string):
         return False
-    if len(string) in DIGESTS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", string) or IDENTIFIER.fullmatch(string):
+    if len(string) in DIGESTS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", string) or UUID.fullmatch(string):
         return False
-    return len(string) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(string))
+    least = CHARS_PER_TOKEN if len(string) >= SHORT else CHARS_PER_TOKEN_SHORT
+    return len(string) < least * len(encoding.encode_ordinary(string)) and not _is_name(string, encoding)
 
 
 def find(text: str, encoding) -> list[tuple[int, int, int]]:
