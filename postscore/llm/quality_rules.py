@@ -72,7 +72,7 @@ def measurements(text: Column) -> Column:
     """Array of one struct of everything the rules measure; a null text measures as an empty one."""
 
     def measured(t: Column) -> Column:
-        trimmed = F.expr("' \\t\\n\\u000B\\f\\r'")
+        trimmed = F.lit(" \t\n\x0b\x0c\r")
         bare = F.btrim(t, trimmed)
         words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE))
         lines = F.filter(F.split(t, "\n"), lambda x: F.btrim(x, trimmed) != "")
