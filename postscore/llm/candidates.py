@@ -16,6 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: UTF-8 bytes of text whose keys one task gathers, about.
+RANGE_BYTES = 32_000_000
 
 #: Keys a task gathers before it sends them on (16 bytes each).
 HELD_KEYS = 500_000
@@ -104,6 +108,15 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch(np.ascontiguousarray(links[:, 0]), np.ascontiguousarray(links[:, 1]), None)
 
 
+def hash_ranges(texts: DataFrame) -> int:
+    """Number of hash ranges for the keys of all texts: as many as shuffles have partitions, and more for much text."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
+
+
 def meet(packed: DataFrame, parts: int) -> DataFrame:
-    """(a, b, c): the facts told, and links (c null) between items that share a key."""
-    return packed.repartition(parts, "part").mapInArrow(_met, "a bigint, b bigint, c bigint")
+    """(a, b, c): the facts told, and links (c null) between items that share a key.
+
+    Each task gathers one range of keys.
+    """
+    return packed.repartitionById(parts, "part").mapInArrow(_met, "a bigint, b bigint, c bigint")

@@ -120,12 +120,11 @@ def _ask(parts: int):
                 pairs = np.bincount(read.pair[learned], minlength=len(read.pairs)).astype(np.uint32)
                 one, two = read.cuts(parts)
                 rows = []
-                for p in range(parts):
+                for p in np.flatnonzero(np.diff(one) + np.diff(two)).tolist():
                     a, b = slice(one[p], one[p + 1]), slice(two[p], two[p + 1])
                     keys = np.concatenate([read.words[a], read.pairs[b]])
-                    if len(keys):
-                        counts = _pack(np.concatenate([words[a], pairs[b]]))
-                        rows.append((r["chunk"], p, r["tune"], a.stop - a.start, _pack(keys), counts))
+                    counts = _pack(np.concatenate([words[a], pairs[b]]))
+                    rows.append((r["chunk"], p, r["tune"], a.stop - a.start, _pack(keys), counts))
                 yield _batch(rows, QUESTIONS)
 
     return run
@@ -269,7 +268,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.col("doc_id").cast("bigint").alias("id"), held_out.alias("held"), (aside & ~held_out).alias("tune"), "text"
     )
     chunks = texts.mapInArrow(_chunks(), _schema(CHUNKS)).checkpoint()
-    questions = chunks.mapInArrow(_ask(parts), _schema(QUESTIONS)).repartition(parts, "part")
+    questions = chunks.mapInArrow(_ask(parts), _schema(QUESTIONS)).repartitionById(parts, "part")
     answers = questions.mapInArrow(_answers, _schema(ANSWERS)).checkpoint()
     kinds, tokens = (x or 0 for x in answers.agg(F.sum("kinds"), F.sum("tokens")).first())
     answered = answers.where("chunk >= 0").drop("kinds", "tokens")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postscore.llm import groups
-from postscore.llm.candidates import PACKED, KeySender, meet
+from postscore.llm.candidates import PACKED, KeySender, hash_ranges, meet
 from postscore.llm.words import ALNUM, byte_table, mix, slices, span_hashes, words
 from postscore.operators.graph import component_roots
 from postscore.session import work_root
@@ -233,7 +233,7 @@ def repeated_lines(texts: DataFrame, edits: int, wide: int) -> DataFrame:
     """(row, lines): numbers of the lines to cut, from 0, for each row of ``texts`` (row, text) that has any."""
     spark = texts.sparkSession
     work_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = hash_ranges(texts)
     met = meet(texts.mapInArrow(_send(parts, edits), PACKED), parts).checkpoint()
     lines = met.where("c is not null").selectExpr("a as row", "b as item", "int(c & 4294967295) as line", "c >> 32 as size")
     blocks = component_roots(met.where("c is null").select("a", "b")).toDF("item", "block")
