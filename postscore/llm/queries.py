@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from postscore.llm import (
     quality_rules,
     secrets,
     sharding,
+    vector_codes,
 )
+from postscore.llm.groups import join_few
+from postscore.session import work_root
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -112,3 +116,18 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys, hexadecimal strings and random strings in each document, with their places."""
     return secrets.secret_spans(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of each embedding, how far it is from the embedding, and the same summed over its label."""
+    rows = _table(spark, tables_dir, "embeddings")
+    work_root(spark)
+    books = vector_codes.learn_codebooks(rows, "vec_id", "embedding")
+    coded = vector_codes.encode(rows, books, "embedding", ["vec_id", "label"]).checkpoint()
+    # Null labels are one group too; as a struct they meet each other.
+    group = F.struct("label").alias("group")
+    errors = coded.groupBy(group).agg(F.sum("error").alias("label_error")).checkpoint()
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_few(coded.withColumn("group", group), errors, "group").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
