@@ -20,9 +20,10 @@ from postscore.llm import (
     secrets,
     sharding,
     vector_codes,
+    warc,
 )
 from postscore.llm.groups import join_few
-from postscore.session import work_root
+from postscore.session import run_dir, work_root
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -131,3 +132,16 @@ def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_few(coded.withColumn("group", group), errors, "group").select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files, equal payloads once, and list what the files hold."""
+    folder = run_dir(spark, "archive")
+    warc.write_archive(_table(spark, tables_dir, "pages"), folder)
+    return warc.read_index(spark, folder).select(
+        F.col("id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
