@@ -3,7 +3,8 @@
 A reader that starts in the middle of a file can't tell a record from a payload that holds the
 text of one.  So every task lists each place in its part of a file where a record may start, with
 the place where that record says it ends.  A true record is one that the links from the file's
-first byte lead to: doubling jumps along the links find all of them in logarithmic rounds.
+first byte lead to.  Each task first shortens the links within its part of a file to one jump out
+of it; doubling jumps then find where the chain enters each part, in logarithmic rounds.
 
 Spark's text source does the splitting, with the mark that starts a record as line separator, so
 archives are read and written wherever Spark can, and no file has to fit into one task.  Files are
@@ -12,12 +13,15 @@ not compressed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postscore.llm.groups import join_few
+from postscore.llm.groups import join_few, map_groups
 from postscore.session import work_root
 
 MARK = "WARC/1."
@@ -142,7 +146,33 @@ def candidates(spark: SparkSession, folder: str) -> DataFrame:
     ends = placed.groupBy("file").agg(F.max(F.col("at") + F.col("size")).alias("end"))
     placed = placed.join(ends, "file").withColumn("next", F.col("at") + F.col("claimed"))
     # What stands before the first mark is no record.
-    return placed.where("at >= 0").withColumn("last", F.col("next") == F.col("end")).drop("block", "order", "base", "end", "claimed").checkpoint()
+    return placed.where("at >= 0").withColumn("last", F.col("next") == F.col("end")).drop("order", "base", "end", "claimed").checkpoint()
+
+
+def _leave(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each link, where the chain that it is part of leaves the part of the file."""
+    at, next_ = table["at"].to_pylist(), table["next"].to_pylist()
+    leaves: list[int] = []
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        out: dict[int, int] = {}
+        # Links lead forwards, so each one's successor is known before it.
+        for i in sorted(range(a, b), key=at.__getitem__, reverse=True):
+            out[at[i]] = out.get(next_[i], next_[i])
+        leaves += [out[x] for x in at[a:b]]
+    yield pa.RecordBatch.from_arrays([table["name"].combine_chunks(), pa.array(at, pa.int64()), pa.array(leaves, pa.int64())], ["name", "at", "next"])
+
+
+def _follow(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The places on the chain that enters each part of a file."""
+    names, found = table["name"].to_pylist(), []
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        rows = table.slice(a, b - a)
+        links, place = dict(zip(rows["at"].to_pylist(), rows["next"].to_pylist())), rows["entry"][0].as_py()
+        while place in links:
+            found.append((names[a], place))
+            place = links[place]
+    columns = zip(*found) if found else ([], [])
+    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["name", "at"])
 
 
 def verified(places: DataFrame) -> DataFrame:
@@ -151,18 +181,23 @@ def verified(places: DataFrame) -> DataFrame:
     A record whose end is neither the start of another nor the end of the file is broken; it and
     all that follows in its file are left out.
     """
-    links = places.where("next is not null").select("file", "at", "next")
-    sound = links.join(places.select("file", F.col("at").alias("next")), ["file", "next"]).select("file", "at", "next").checkpoint()
-    found = places.where("at = 0").select("file", "at").checkpoint()
-    jumps, new = sound, found
-    while new.count():
-        # All records within 2**k of the start are known, and jumps are 2**k records long.
-        new = found.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at")).checkpoint()
-        found = found.union(new).checkpoint()
-        further = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("beyond"))
-        jumps = jumps.join(further, ["file", "next"]).select("file", "at", F.col("beyond").alias("next")).checkpoint()
-    ended = sound.select("file", "at").union(places.where("last").select("file", "at"))
-    return places.join(found, ["file", "at"], "left_semi").join(ended, ["file", "at"], "left_semi")
+    places = places.withColumn("name", F.xxhash64("file"))
+    sound = places.join(places.select("name", F.col("at").alias("next")), ["name", "next"], "left_semi")
+    links = sound.union(places.where("last").select(sound.columns)).select("name", "block", "at", "next").checkpoint()
+    jumps = map_groups(links, ["name", "block"], _leave, "name bigint, at bigint, next bigint").checkpoint()
+    # The chain enters a part of the file only where it left another one, or at the start.
+    found = links.where("at = 0").select("name", "at").checkpoint()
+    jumps = jumps.join(jumps.select("name", F.col("next").alias("at")).union(found), ["name", "at"], "left_semi").checkpoint()
+    known = -1
+    while (now := found.count()) > known:
+        # All entries within 2**k jumps of the start are known, and each jump is 2**k parts long.
+        known = now
+        found = found.union(found.join(jumps, ["name", "at"]).select("name", F.col("next").alias("at"))).distinct().checkpoint()
+        further = jumps.select("name", F.col("at").alias("next"), F.col("next").alias("beyond"))
+        jumps = jumps.join(further, ["name", "next"]).select("name", "at", F.col("beyond").alias("next")).checkpoint()
+    entries = links.join(found, ["name", "at"]).select("name", "block", F.col("at").alias("entry"))
+    reached = map_groups(links.join(entries, ["name", "block"]), ["name", "block"], _follow, "name bigint, at bigint")
+    return places.join(reached, ["name", "at"], "left_semi").drop("name")
 
 
 def read_payloads(spark: SparkSession, folder: str, places: DataFrame, records: DataFrame) -> DataFrame:
