@@ -93,12 +93,15 @@ def json_object(value: Column | str, schema: T.StructType) -> Column:
     anything else give null.  A bare NaN is accepted as a number, and a field of
     the wrong type becomes null without losing the others.
     """
-    # The parser stops after the first value it completes.  As the first element of a list with a
-    # known last one, the text is read to its end, and a second value in it makes the list longer.
-    listed = F.concat(F.lit("["), _col(value), F.lit("\n,{}]"))
-    parsed = F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # The parser stops after the first value it completes.  As the first element of a list, the text is
+    # read to its end.  The second element holds the text's hash, so that no text can close the list itself.
+    end, mark = "__end", F.xxhash64(_col(value)).cast("string")
+    listed = F.concat(F.lit("["), _col(value), F.lit(f'\n,{{"{end}":"'), mark, F.lit('"}]'))
+    marked = T.StructType([*schema.fields, T.StructField(end, T.StringType())])
+    parsed = F.from_json(listed, T.ArrayType(marked), {"allowSingleQuotes": "false"})
     # Named by a lambda, the parse stands in the expression once and runs once.
-    return F.get(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, F.get(p, 0))), 0)
+    whole = lambda p: F.when(F.get(p, 1)[end] == mark, F.get(p, 0).dropFields(end))
+    return F.get(F.transform(F.array(parsed), whole), 0)
 
 
 def fake_probability(values: Column | str) -> Column:

@@ -57,6 +57,9 @@ def test_every_message_is_either_valid_or_quarantined(spark):
         "{'text':'a'}": "not_object",
         '[{"text":"a"}]': "not_object",
         '{"text":"a"}]': "not_object",
+        '{"text":"a"},{}]': "not_object",
+        '{"text":"a"},{"__end":""}]': "not_object",
+        '{"text":"a","__end":"1"}': "valid",
     }
     df = spark.createDataFrame([(v,) for v in cases], "value string")
     got = {r["value"]: "valid" for r in decode_documents(df).where("is_valid").collect()}
