@@ -34,6 +34,8 @@ from postscore.operators.snapshots import current_snapshot, mark_finished, next_
 
 # Stands in for the vocabulary of a model without terms; no token can contain a space.
 NO_TERM = " "
+# Where a model store records its active model; no model can have this id.
+ACTIVE = "_active"
 MODEL_OUTPUTS = ["probability", "prediction", "class"]
 
 
@@ -109,7 +111,11 @@ def build_pipeline(spark: SparkSession, spec: ModelSpec) -> PipelineModel:
 
 
 class ModelStore:
-    """Saved pipelines on shared storage: per model id, numbered versions of which the last counts."""
+    """Saved pipelines on shared storage: per model id, numbered versions of which the last counts.
+
+    One version of one model can be the active one.  Which one is a record of its own: a new record
+    takes effect as a whole once it is finished, for all applications that use the store.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -122,6 +128,8 @@ class ModelStore:
 
     def save(self, model_id: str, model: PipelineModel) -> str:
         """Save as the id's next version; earlier ones stay, and half-written ones are never loaded."""
+        if model_id == ACTIVE:
+            raise ValueError(f"{ACTIVE!r} is no name for a model")
         spark = SparkSession.active()
         target = next_snapshot(spark, self.path(model_id))
         model.write().save(target)
@@ -134,6 +142,27 @@ class ModelStore:
             raise ValueError(f"no model {model_id!r} in {self.root}")
         return PipelineModel.load(saved)
 
+    def promote(self, model_id: str) -> None:
+        """Make the model's last version the active one, whatever is saved later."""
+        spark = SparkSession.active()
+        saved = current_snapshot(spark, self.path(model_id))
+        if saved is None:
+            raise ValueError(f"no model {model_id!r} in {self.root}")
+        record = spark.createDataFrame([(saved.removeprefix(f"{self.root}/"),)], "version string")
+        record.coalesce(1).write.json(next_snapshot(spark, self.path(ACTIVE)))
+
+    def active(self) -> str | None:
+        """The promoted version as ``<model id>/<version>``, or null if there is none."""
+        spark = SparkSession.active()
+        record = current_snapshot(spark, self.path(ACTIVE))
+        return None if record is None else spark.read.schema("version string").json(record).first()["version"]
+
+    def load_active(self) -> PipelineModel:
+        version = self.active()
+        if version is None:
+            raise ValueError(f"no model in {self.root} is active")
+        return PipelineModel.load(f"{self.root}/{version}")
+
 
 def check_input(df: DataFrame) -> None:
     """Refuse input without ``text`` or already holding the model's output columns."""

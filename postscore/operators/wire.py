@@ -53,6 +53,14 @@ def decode_predictions(
     return _decode(df, PREDICTION_SCHEMA, value, keep, fields)
 
 
+def decode_payloads(df: DataFrame, schema: T.StructType, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Parse ``value`` as a raw feed record of a declared shape, next to the kept columns and ``is_object``.
+
+    Strings stay as they are, and so do the digits of a number in a string field.
+    """
+    return _decode(df, schema, value, keep, None)
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per topic position; a message landed twice is an exact copy."""
     return df.dropDuplicates(MESSAGE_KEY)

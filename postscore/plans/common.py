@@ -42,15 +42,27 @@ def stored_model(spark: SparkSession, tables_dir: str, model_id: str) -> Pipelin
     store = model_store(spark, tables_dir)
     key = (spark.sparkContext.applicationId, store.root, model_id)
     if key not in _loaded:
-        versions = read_table(spark, tables_dir, "model_versions")
-        known = versions.where(F.col("model_id") == model_id).select(F.unix_micros("trained_at")).first()
-        name = model_id if known is None else f"{model_id}-{known[0]}"
-        if known is not None and not store.has(name):
-            store.save(name, build_pipeline(spark, load_spec(versions, read_table(spark, tables_dir, "model_terms"), model_id)))
-        _loaded[key] = store.load(name)
+        _loaded[key] = store.load(stored_name(spark, tables_dir, model_id))
     return _loaded[key]
 
 
+def stored_name(spark: SparkSession, tables_dir: str, model_id: str) -> str:
+    """The name that a model has in the store; a version of the model tables is saved there if it wasn't yet."""
+    store = model_store(spark, tables_dir)
+    versions = read_table(spark, tables_dir, "model_versions")
+    known = versions.where(F.col("model_id") == model_id).select(F.unix_micros("trained_at")).first()
+    name = model_id if known is None else f"{model_id}-{known[0]}"
+    if known is not None and not store.has(name):
+        store.save(name, build_pipeline(spark, load_spec(versions, read_table(spark, tables_dir, "model_terms"), model_id)))
+    return name
+
+
+def active_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The model last promoted by any application, or the production model if none was."""
+    store = model_store(spark, tables_dir)
+    return stored_model(spark, tables_dir, PRODUCTION_MODEL) if store.active() is None else store.load_active()
+
+
 def model_ids(spark: SparkSession, tables_dir: str) -> list[str]:
     """Ids of all stored model versions (a small fixed table)."""
     rows = read_table(spark, tables_dir, "model_versions").select("model_id").orderBy("model_id").collect()

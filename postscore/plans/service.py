@@ -10,22 +10,25 @@ as the long-running service.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postscore.functions.columns import parse_iso_instant, seconds_between, utc_date
 from postscore.operators.normalize import comment_bodies
-from postscore.operators.normalize import normalize_comments as comments_to_documents
-from postscore.operators.normalize import normalize_tweets as tweets_to_documents
-from postscore.operators.rules import filter_subreddit, filter_tweets, load_rules, tag_tweets
+from postscore.operators.repair import repaired_documents
+from postscore.operators.rules import filter_subreddit, load_rules, tag_tweets
 from postscore.operators.snapshots import archive_days, next_snapshot, read_changes, read_current, upsert_latest
-from postscore.operators.wire import decode_documents, decode_predictions
+from postscore.operators.wire import decode_documents, decode_payloads, decode_predictions
 from postscore.plans.comments import forum_kwargs
 from postscore.plans.tweets import MATCHED_TWEET_DOCUMENTS_SQL
 from postscore.plans.common import DECODED_MESSAGES_CTE, PROD_SCORING_SQL, PRODUCTION_MODEL, state_dir, stored_model
 from postscore.schemas import DOCUMENT_COLUMNS, PREDICTION_COLUMNS, RESULT_COLUMNS
 from postscore.session import run_dir
-from postscore.sources.feeds import FeedContext, read_feeds
+from postscore.sources.feeds import FeedContext, comment_feed, read_feeds, tweet_feed
 from postscore.sources.tables import read_table, stream_table
 from postscore.sources.topics import Topic, encode_messages, folder_topic, publish, read_topic, topic_writer
 from postscore.streaming import stateful
@@ -84,8 +87,7 @@ _RESULT_DDL = (
 def ingest_tweet_feed(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Stream landed tweets through the stream rules onto raw_documents as Documents."""
     run = run or RunFolders(spark, "ingest-tweets")
-    rules = load_rules(read_table(spark, tables_dir, "stream_rules"))
-    docs = tweets_to_documents(filter_tweets(stream_table(spark, tables_dir, "tweet_payloads"), rules))
+    docs = tweet_feed(FeedContext(spark, tables_dir, streaming=True), {})
     run_available([ingest_stream(docs, run.topic("raw_documents"), run.checkpoints("tweets"))])
     return _read_documents(run, "raw_documents")
 
@@ -93,17 +95,31 @@ def ingest_tweet_feed(spark: SparkSession, tables_dir: str, run: RunFolders | No
 def ingest_comment_feed(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
     """Stream the configured forum's comments onto raw_documents as Documents."""
     run = run or RunFolders(spark, "ingest-comments")
-    name = forum_kwargs(spark, tables_dir).get("subreddit_name")
-    comments = stream_table(spark, tables_dir, "comment_feed")
-    if name:
-        comments = filter_subreddit(comments, name)
-    run_available([ingest_stream(comments_to_documents(comments), run.topic("raw_documents"), run.checkpoints("comments"))])
+    docs = comment_feed(FeedContext(spark, tables_dir, streaming=True), forum_kwargs(spark, tables_dir))
+    run_available([ingest_stream(docs, run.topic("raw_documents"), run.checkpoints("comments"))])
     return _read_documents(run, "raw_documents")
 
 
-def _ingest_configured(spark: SparkSession, tables_dir: str, run: RunFolders) -> None:
+def land_payloads(messages: DataFrame, schema: T.StructType, run: RunFolders, keep: Sequence[str] = ()) -> DataFrame:
+    """Land a stream of raw JSON payloads as typed rows of a declared shape, next to the kept columns.
+
+    A ``value`` that isn't one JSON object gives no row; it goes to the quarantine topic as it is.
+    """
+    decoded = decode_payloads(messages, schema, keep=[*keep, "value"])
+    landed, broken = decoded.where("is_object").select(*keep, *schema.names), decoded.where("NOT is_object").select(*keep, "value")
+    writer = landed.writeStream.format("parquet").option("path", run.table("payloads"))
+    run_available(
+        [
+            writer.option("checkpointLocation", run.checkpoints("payloads")),
+            topic_writer(encode_messages(broken), run.topic("quarantine"), run.checkpoints("quarantine")),
+        ]
+    )
+    return run.spark.read.schema(landed.schema).parquet(run.table("payloads"))
+
+
+def _ingest_configured(spark: SparkSession, tables_dir: str, run: RunFolders, config: dict | None = None) -> None:
     ctx = FeedContext(spark, tables_dir, streaming=True)
-    docs = read_feeds(ctx, read_table(spark, tables_dir, "producer_config"))
+    docs = read_feeds(ctx, config or read_table(spark, tables_dir, "producer_config"))
     run_available([ingest_stream(docs, run.topic("raw_documents"), run.checkpoints("feeds"))])
 
 
@@ -125,6 +141,19 @@ def publish_comment_bodies(spark: SparkSession, tables_dir: str, run: RunFolders
     return run.read("raw_tweets")
 
 
+def repair_and_replay_documents(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
+    """Repair misshapen raw_documents messages and publish them again as proper Documents.
+
+    Returns the repaired Documents with the positions of the messages that they come from.
+    """
+    run = run or RunFolders(spark, "repair")
+    repaired = repaired_documents(read_table(spark, tables_dir, "document_messages"))
+    repaired.write.parquet(run.table("repaired"))
+    written = spark.read.schema(repaired.schema).parquet(run.table("repaired"))
+    publish(encode_messages(written.select(*DOCUMENT_COLUMNS)), run.topic("raw_documents"))
+    return written
+
+
 # -- scoring -------------------------------------------------------------------------------
 
 
@@ -145,19 +174,29 @@ def postprocess_prediction_stream(spark: SparkSession, tables_dir: str, run: Run
     return _read_results(run, "results")
 
 
-def score_and_postprocess_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
-    """Score raw_documents and publish flat results in one streaming query."""
+def score_and_postprocess_stream(
+    spark: SparkSession, tables_dir: str, run: RunFolders | None = None, model: Transformer | None = None
+) -> DataFrame:
+    """Score raw_documents and publish flat results in one streaming query.
+
+    The model is that of production, or the given one, such as ``common.active_model``.
+    """
     run = run or RunFolders(spark, "score-results")
-    model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
+    model = model or stored_model(spark, tables_dir, PRODUCTION_MODEL)
     messages = stream_table(spark, tables_dir, "document_messages")
     run_available(pipeline_stream(messages, model, run.topic("results"), run.topic("quarantine"), run.checkpoints("pipeline")))
     return _read_results(run, "results")
 
 
-def feeds_to_results(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
-    """The whole service: configured feeds -> raw_documents -> scoring -> results."""
+def feeds_to_results(
+    spark: SparkSession, tables_dir: str, run: RunFolders | None = None, config: dict | None = None
+) -> DataFrame:
+    """The whole service: configured feeds -> raw_documents -> scoring -> results.
+
+    The feeds are those of the table ``producer_config``, or of ``config``: ``{"producers": [{name, kwargs}]}``.
+    """
     run = run or RunFolders(spark, "service")
-    _ingest_configured(spark, tables_dir, run)
+    _ingest_configured(spark, tables_dir, run, config)
     model = stored_model(spark, tables_dir, PRODUCTION_MODEL)
     raw = read_topic(spark, run.topic("raw_documents"), streaming=True)
     run_available(pipeline_stream(raw, model, run.topic("results"), run.topic("quarantine"), run.checkpoints("pipeline")))

@@ -36,6 +36,7 @@ from postscore.plans.common import (
     model_ids,
     model_store,
     stored_model,
+    stored_name,
     valid_documents,
 )
 from postscore.sources.tables import read_table
@@ -43,6 +44,7 @@ from postscore.sources.tables import read_table
 HOLDOUT_MODULUS = 5
 REG_GRID = [0.01, 0.03, 0.1, 0.3, 1.0]
 FOLDS = 3
+RETRAINED = "retrained"
 
 
 def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +97,27 @@ def train_production_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def retrain_and_promote_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the production recipe anew, and make the better of it and the production model the active one.
+
+    Both are judged by their AUC on held-out posts; an equal one changes nothing.  The new model is
+    saved in any case, next to all earlier ones.  ``common.active_model`` loads the active model in
+    later applications, without training.
+    """
+    posts = labelled_posts(spark, tables_dir).select("post_id", "text", "label").where(F.col("label").isin(0.0, 1.0))
+    test = posts.where(_held_out())
+    store = model_store(spark, tables_dir)
+    store.save(RETRAINED, train_classifier(posts.where(~_held_out())))
+    names = {PRODUCTION_MODEL: stored_name(spark, tables_dir, PRODUCTION_MODEL), RETRAINED: RETRAINED}
+    auc = {model: area_under_roc(store.load(name).transform(test)) for model, name in names.items()}
+    better = auc[RETRAINED] is not None and auc[RETRAINED] > auc[PRODUCTION_MODEL]
+    active = RETRAINED if better else PRODUCTION_MODEL
+    store.promote(names[active])
+    n_test = test.count()
+    rows = [(model, n_test, auc[model], model == active) for model in names]
+    return spark.createDataFrame(rows, "model string, n_test bigint, auc double, is_active boolean")
+
+
 def alternative_estimator() -> Pipeline:
     """Multinomial naive Bayes over hashed word unigrams and bigrams.
 

@@ -15,10 +15,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from postscore.operators.normalize import normalize_comments, normalize_tweets
 from postscore.operators.rules import filter_subreddit, filter_tweets, load_rules
-from postscore.schemas import DOCUMENT_COLUMNS
+from postscore.operators.wire import decode_payloads
+from postscore.schemas import DOCUMENT_COLUMNS, RAW_COMMENT_SCHEMA, RAW_TWEET_SCHEMA
 from postscore.sources.tables import read_table, stream_table
 
 
@@ -37,10 +39,23 @@ class FeedContext:
     tables_dir: str
     streaming: bool = False
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """A landed table; with ``schema``, the columns it declares."""
         if self.streaming:
-            return stream_table(self.spark, self.tables_dir, name)
-        return read_table(self.spark, self.tables_dir, name)
+            return stream_table(self.spark, self.tables_dir, name, schema=schema)
+        table = read_table(self.spark, self.tables_dir, name)
+        return table.select(*schema.names) if schema else table
+
+    def records(self, kwargs: dict, default: str, schema: T.StructType) -> DataFrame:
+        """Raw records of a feed's table: typed columns, or JSON text in ``value`` with ``"encoding": "json"``.
+
+        Text that isn't one JSON object gives no record; ``service.land_payloads`` keeps it.
+        """
+        name = kwargs.get("table", default)
+        if kwargs.get("encoding") != "json":
+            return self.table(name, schema)
+        text = self.table(name, T.StructType([T.StructField("value", T.StringType())]))
+        return decode_payloads(text, schema).where("is_object").drop("is_object")
 
     def static_table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -96,14 +111,14 @@ def read_feeds(ctx: FeedContext, config: DataFrame | Sequence[FeedConfig] | dict
 
 def tweet_feed(ctx: FeedContext, kwargs: dict) -> DataFrame:
     """Landed tweet payloads kept by the stream rules, as Documents."""
-    payloads = ctx.table(kwargs.get("table", "tweet_payloads"))
+    payloads = ctx.records(kwargs, "tweet_payloads", RAW_TWEET_SCHEMA)
     rules = load_rules(ctx.static_table(kwargs.get("rules_table", "stream_rules")))
     return normalize_tweets(filter_tweets(payloads, rules))
 
 
 def comment_feed(ctx: FeedContext, kwargs: dict) -> DataFrame:
     """Landed comments of the configured forum (ignoring case), as Documents."""
-    comments = ctx.table(kwargs.get("table", "comment_feed"))
+    comments = ctx.records(kwargs, "comment_feed", RAW_COMMENT_SCHEMA)
     name = kwargs.get("subreddit_name")
     if name:
         comments = filter_subreddit(comments, name)

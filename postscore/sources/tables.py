@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -14,16 +15,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a stream of its files.
+def stream_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Read a landed table as a stream of its files, with the declared schema or else that of its files.
 
     The file source wants a folder or a glob, so a table stored as a single
     file is addressed by a glob that matches exactly that path.  New files
     landing in a table folder are picked up by later micro-batches.
     """
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
