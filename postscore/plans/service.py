@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from postscore.functions.columns import parse_iso_instant, seconds_between, utc_date
 from postscore.operators.normalize import comment_bodies
+from postscore.operators.normalize import normalize_comments as to_documents
 from postscore.operators.repair import repaired_documents
 from postscore.operators.rules import filter_subreddit, load_rules, tag_tweets
 from postscore.operators.snapshots import archive_days, next_snapshot, read_changes, read_current, upsert_latest
@@ -26,9 +27,10 @@ from postscore.operators.wire import decode_documents, decode_payloads, decode_p
 from postscore.plans.comments import forum_kwargs
 from postscore.plans.tweets import MATCHED_TWEET_DOCUMENTS_SQL
 from postscore.plans.common import DECODED_MESSAGES_CTE, PROD_SCORING_SQL, PRODUCTION_MODEL, state_dir, stored_model
-from postscore.schemas import DOCUMENT_COLUMNS, PREDICTION_COLUMNS, RESULT_COLUMNS
+from postscore.schemas import DOCUMENT_COLUMNS, PREDICTION_COLUMNS, RAW_COMMENT_SCHEMA, RESULT_COLUMNS
 from postscore.session import run_dir
-from postscore.sources.feeds import FeedContext, comment_feed, read_feeds, tweet_feed
+from postscore.sources.feeds import FeedContext, comment_feed, parse_config, read_feeds, tweet_feed, validate_config
+from postscore.sources.polled import RECORD, read_service
 from postscore.sources.tables import read_table, stream_table
 from postscore.sources.topics import Topic, encode_messages, folder_topic, publish, read_topic, topic_writer
 from postscore.streaming import stateful
@@ -117,6 +119,25 @@ def land_payloads(messages: DataFrame, schema: T.StructType, run: RunFolders, ke
     return run.spark.read.schema(landed.schema).parquet(run.table("payloads"))
 
 
+def ingest_polled_comments(spark: SparkSession, config: dict, run: RunFolders) -> DataFrame:
+    """Take in what the configured ``polled_comments`` service has new, and publish it on raw_documents.
+
+    The service is asked once: its texts are landed as they come, with the position reached in the
+    checkpoint, and all else is read from there.  Returns the Documents of all runs so far, each
+    with the time it was received.
+    """
+    feeds = parse_config(config)
+    validate_config(feeds)
+    kwargs = next(f.kwargs for f in feeds if f.name == "polled_comments")
+    polled, landed = run.table("polled"), run.table("payloads")
+    text = read_service(spark, kwargs["service"], kwargs.get("settings", {}), streaming=True)
+    run_available([text.writeStream.format("parquet").option("path", polled).option("checkpointLocation", run.checkpoints("polled"))])
+    comments = land_payloads(spark.readStream.schema(RECORD).parquet(polled), RAW_COMMENT_SCHEMA, run, keep=["received_at"])
+    new = to_documents(spark.readStream.schema(comments.schema).parquet(landed))
+    run_available([ingest_stream(new, run.topic("raw_documents"), run.checkpoints("documents"))])
+    return to_documents(comments, keep=["received_at"])
+
+
 def _ingest_configured(spark: SparkSession, tables_dir: str, run: RunFolders, config: dict | None = None) -> None:
     ctx = FeedContext(spark, tables_dir, streaming=True)
     docs = read_feeds(ctx, config or read_table(spark, tables_dir, "producer_config"))

@@ -21,6 +21,7 @@ from postscore.operators.normalize import normalize_comments, normalize_tweets
 from postscore.operators.rules import filter_subreddit, filter_tweets, load_rules
 from postscore.operators.wire import decode_payloads
 from postscore.schemas import DOCUMENT_COLUMNS, RAW_COMMENT_SCHEMA, RAW_TWEET_SCHEMA
+from postscore.sources.polled import read_service
 from postscore.sources.tables import read_table, stream_table
 
 
@@ -125,5 +126,15 @@ def comment_feed(ctx: FeedContext, kwargs: dict) -> DataFrame:
     return normalize_comments(comments)
 
 
+def polled_comment_feed(ctx: FeedContext, kwargs: dict) -> DataFrame:
+    """Comments of a service that has to be asked for them, as Documents; see ``sources.polled``.
+
+    ``service`` names its class and ``settings`` holds the arguments; comments are JSON text.
+    """
+    text = read_service(ctx.spark, kwargs["service"], kwargs.get("settings", {}), ctx.streaming)
+    return normalize_comments(decode_payloads(text, RAW_COMMENT_SCHEMA).where("is_object"))
+
+
 register_feed("twitter", tweet_feed)
+register_feed("polled_comments", polled_comment_feed)
 register_feed("reddit_comments", comment_feed)
