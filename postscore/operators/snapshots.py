@@ -140,3 +140,26 @@ def archive_days(rows: DataFrame, root: str) -> DataFrame:
     last = archive.groupBy("day").agg(F.max("v").alias("v"))
     current = archive.join(last, ["day", "v"]).withColumn("source", F.col("source_value"))
     return current.select(*rows.columns)
+
+
+def _parts(spark: SparkSession, root: str) -> dict[int, str]:
+    """The last finished folder of each part; parts are folders ``part=<n>`` within the numbered ones."""
+    found = {}
+    for n in snapshots(spark, root)[1]:
+        fs, folder = _fs(spark, f"{root.rstrip('/')}/v={n}")
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("part="):
+                found[int(name[5:])] = status.getPath().toString()
+    return found
+
+
+def read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: Sequence[int] | None = None) -> DataFrame:
+    """A table kept in parts, or some of its parts, each as last written by ``write_parts``."""
+    folders = [path for part, path in _parts(spark, root).items() if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def write_parts(rows: DataFrame, root: str) -> None:
+    """Write the parts that ``rows`` holds whole, numbered by the column ``part``; other parts stay untouched."""
+    rows.repartition("part").write.partitionBy("part").parquet(next_snapshot(rows.sparkSession, root))
