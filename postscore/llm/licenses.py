@@ -65,8 +65,11 @@ UNKNOWN = 0.3
 #: What an exception adds.
 EXCEPTION = 0.1
 
+#: Names that tags have for licences which the phrases label otherwise.
+SAME = {"apache-2.0": "apache-2"}
+
 _STRENGTH = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9.+-]+)")
+_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+-]*)")
 _TAGGED = re.compile(r"spdx-license-identifier:", re.IGNORECASE | re.ASCII)
 
 
@@ -144,18 +147,23 @@ def scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float]:
     # One character for each byte: places stay countable, and the phrases are ASCII.
     joined = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, scores = [], set(), set(), []
+    tagged, spaces, seen = False, 0, 0
     for end, (phrase, label) in _automaton().iter(joined):
         if label is None:
-            for tag in _TAGGED.finditer(text):
-                if found := evaluate(text, tag.end()):
-                    labels.update(found[0])
-                    scores.append(found[1])
+            tagged = True
             continue
+        # Places come in order, so spaces are counted on from the last one.
+        spaces += joined.count(" ", seen, end + 1)
+        seen = end + 1
         labels.add(label)
         scores.append(freedom(label))
         if phrase in BASE_PHRASES:
             base.add(label)
-            places.append(joined.count(" ", 0, end - len(phrase)) - 1)
+            places.append(spaces - phrase.count(" ") - 2)
+    for tag in _TAGGED.finditer(text) if tagged else ():
+        if found := evaluate(text, tag.end()):
+            labels.update(SAME.get(licence, licence) for licence in found[0])
+            scores.append(found[1])
     first, last = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), min(scores, default=0.0)
 
@@ -175,7 +183,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     Words are runs of ASCII letters, digits and characters beyond ASCII, A-Z in lower case.
     score is how freely the text may be reused under the strictest of its notices, and 0
     where it has none; first_word and last_word are null without a base phrase.  A null
-    text is an empty one.
+    text is an empty one; the work grows with a text's length.  Repeated rows have a result each.
     """
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         _scan,

@@ -83,9 +83,18 @@ def find(text: str, encoding) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known: list[list[int]] = []
+    for start, _, end in sorted(spans):
+        if known and start <= known[-1][1]:
+            known[-1][1] = max(end, known[-1][1])
+        else:
+            known.append([start, end])
+    # Both lists are in order: each string is held against the first known place that ends behind its start.
+    at = 0
     for m in STRING.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and is_random(m[0], encoding):
+        while at < len(known) and known[at][1] <= m.start():
+            at += 1
+        if not (at < len(known) and known[at][0] < m.end()) and is_random(m[0], encoding):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
@@ -117,7 +126,8 @@ def secret_spans(docs: DataFrame, ranks: str) -> DataFrame:
 
     ``ranks`` is the path of a vocabulary's rank file.  Returns how many assignments, access
     keys and hexadecimal strings there are, a SHA-256 of their places, and all places, those of
-    random strings too, as kind:start:end.  A null text is an empty one.
+    random strings too, as kind:start:end.  A null text is an empty one; the work grows with a
+    text's length.  Repeated rows have a result each.
     """
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         _find(ranks), "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
