@@ -346,3 +346,22 @@ def classify_many(df: DataFrame, models: dict[str, Transformer]) -> DataFrame:
             )
         )
     return current.select(*df.columns, F.array(*entries).alias("scores"))
+
+
+def classify_by_id(df: DataFrame, models: dict[str, Transformer], model_id: str = "model_id") -> DataFrame:
+    """Score each row with the model that its ``model_id`` names, in one pass.
+
+    Adds ``probability`` (P(FAKE)), ``prediction`` and ``class``; they are null where the id is null or
+    not among ``models``.  A model sees an empty text in place of the other models' rows.
+    """
+    current, scores = df.withColumn("__text", F.col("text")), []
+    for i, (name, model) in enumerate(models.items()):
+        own = F.col(model_id).eqNullSafe(F.lit(name))
+        columns = current.columns
+        text = F.when(own, F.coalesce("__text", F.lit(""))).otherwise("")
+        score = F.struct(F.get(F.col("probability.values"), 1).alias("probability"), "prediction", "class")
+        current = classify(current.withColumn("text", text), model).select(*columns, F.when(own, score).alias(f"__score{i}"))
+        scores.append(F.col(f"__score{i}"))
+    nothing = F.lit(None).cast("struct<probability: double, prediction: double, class: string>")
+    scored = current.withColumn("__score", F.coalesce(*scores, nothing)).withColumn("text", F.col("__text"))
+    return scored.select(*df.columns, "__score.probability", "__score.prediction", "__score.class")

@@ -116,6 +116,18 @@ def read_changes(spark: SparkSession, root: str, key: Sequence[str], schema: T.S
     return latest_rows(rows, key, ["__batch"]).drop("__batch")
 
 
+def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows of all micro-batches written by ``append_changes``; a repeated micro-batch counts as last written."""
+    _, done = snapshots(spark, root)
+    if not done:
+        return spark.createDataFrame([], schema)
+    tagged = T.StructType([*schema.fields, T.StructField("__batch", T.LongType()), T.StructField("v", T.IntegerType())])
+    folders = [f"{root.rstrip('/')}/v={n}" for n in done]
+    rows = spark.read.schema(tagged).option("basePath", root).parquet(*folders)
+    last = rows.groupBy("__batch").agg(F.max("v").alias("v"))
+    return rows.join(last, ["__batch", "v"]).select(*schema.names)
+
+
 def archive_days(rows: DataFrame, root: str) -> DataFrame:
     """Add rows to an archive in folders by ``day`` and ``source``, and return the whole archive.
 

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postscore.functions.columns import parse_iso_instant, seconds_between, utc_date
+from postscore.operators.claims import repeated_claims
+from postscore.operators.keyed import keyed_by_document
 from postscore.operators.normalize import comment_bodies
 from postscore.operators.normalize import normalize_comments as to_documents
 from postscore.operators.repair import repaired_documents
 from postscore.operators.rules import filter_subreddit, load_rules, tag_tweets
-from postscore.operators.snapshots import archive_days, next_snapshot, read_changes, read_current, upsert_latest
+from postscore.operators.snapshots import archive_days, next_snapshot, read_appended, read_changes, read_current, upsert_latest
 from postscore.operators.wire import decode_documents, decode_payloads, decode_predictions
 from postscore.plans.comments import forum_kwargs
 from postscore.plans.tweets import MATCHED_TWEET_DOCUMENTS_SQL
@@ -42,6 +44,7 @@ from postscore.streaming.jobs import (
     scoring_stream,
 )
 from postscore.streaming.runner import run_available
+from postscore.streaming.switching import SCORED, switching_stream
 
 
 class RunFolders:
@@ -175,6 +178,31 @@ def repair_and_replay_documents(spark: SparkSession, tables_dir: str, run: RunFo
     return written
 
 
+def rekey_document_topic(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
+    """Republish the raw_documents history with the document id as key, so that a document's messages stay in order.
+
+    Returns each message's old and new place.
+    """
+    run = run or RunFolders(spark, "rekey")
+    keyed = keyed_by_document(read_table(spark, tables_dir, "document_messages"))
+    publish(keyed.withColumnRenamed("msg_time", "timestamp"), run.topic("keyed_documents"))
+    return keyed.select(
+        "msg_partition",
+        "msg_offset",
+        F.col("key").alias("message_key"),
+        "value",
+        F.col("partition").alias("new_partition"),
+        F.col("offset").alias("new_offset"),
+    )
+
+
+def publish_repeated_claims(posts: DataFrame, claims: DataFrame, run: RunFolders) -> DataFrame:
+    """Publish which posts repeat a claim already found false, on the topic repeated_claims; both are (id, text)."""
+    publish(encode_messages(repeated_claims(posts, claims)), run.topic("repeated_claims"))
+    flagged = F.from_json("value", "post_id string, claim_id string, share double")
+    return run.read("repeated_claims").select(flagged.alias("r")).select("r.*")
+
+
 # -- scoring -------------------------------------------------------------------------------
 
 
@@ -224,6 +252,22 @@ def feeds_to_results(
     return _read_results(run, "results")
 
 
+def switch_models_in_stream(spark: SparkSession, tables_dir: str, run: RunFolders | None = None) -> DataFrame:
+    """Score each raw_documents message with the stored model that was in force when it arrived.
+
+    Messages that are invalid, or older than all models, stay in the run's table ``scored`` with a reason.
+    """
+    run = run or RunFolders(spark, "switch-models")
+    messages = stream_table(spark, tables_dir, "document_messages")
+    versions = lambda: read_table(spark, tables_dir, "model_versions")
+    load = lambda model_id: stored_model(spark, tables_dir, model_id)
+    run_available([switching_stream(messages, versions, load, run.table("scored"), run.checkpoints("scored"))])
+    scored = read_appended(spark, run.table("scored"), spark.createDataFrame([], SCORED).schema)
+    return scored.where("reason IS NULL").select(
+        "msg_partition", "msg_offset", "document_id", "model_id", "prediction", "class", "probability"
+    )
+
+
 # -- consumers of results --------------------------------------------------------------------
 
 INDEX_ORDER = ["msg_time", "msg_partition", "msg_offset"]
@@ -521,3 +565,25 @@ FROM tweets t JOIN stream_rules r
  AND NOT (r.exclude_replies AND coalesce(t.rp, false))
 GROUP BY ALL
 """
+
+MODEL_IN_FORCE_SCORES_SQL = f"""
+WITH messages AS (SELECT *, row_number() OVER () AS row_key FROM document_messages),
+{DECODED_MESSAGES_CTE},
+forced AS (
+    SELECT d.row_key, d.msg_partition, d.msg_offset, d.document_id, d.text, v.*
+    FROM decoded d JOIN model_versions v ON v.trained_at <= d.msg_time
+    WHERE d.is_object AND d.text IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY d.row_key ORDER BY v.trained_at DESC, v.model_id DESC) = 1
+), tokens AS (
+    SELECT row_key, model_id, stop_words, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS tok FROM forced
+), sums AS (
+    SELECT row_key, sum(weight) AS s
+    FROM tokens t JOIN (SELECT DISTINCT model_id, term, weight FROM model_terms) w ON w.model_id = t.model_id AND w.term = t.tok
+    WHERE NOT list_contains(stop_words, tok) GROUP BY row_key
+), scored AS (
+    SELECT f.*, 1 / (1 + exp(-(intercept + coalesce(s, 0)))) AS p FROM forced f LEFT JOIN sums USING (row_key)
+)
+SELECT msg_partition, msg_offset, document_id, model_id, CASE WHEN p > threshold THEN 1.0 ELSE 0.0 END::DOUBLE AS prediction,
+       CASE WHEN p > threshold THEN 'FAKE' ELSE 'REAL' END AS class, p AS probability
+FROM scored
+"""

@@ -1,14 +1,15 @@
-"""Topics: append-only logs of keyless UTF-8 JSON messages.
+"""Topics: append-only logs of UTF-8 JSON messages.
 
 A topic is either a Kafka topic or a folder of Parquet files holding one
 message per row.  Both present the same shape to jobs: a DataFrame with a
 string ``value`` column; a message with line breaks (a comment body) stays
-one message.  The Kafka form needs the ``spark-sql-kafka-0-10`` package on
+one message.  Messages can have a key, a place and a time (``COLUMNS``).  The Kafka form needs the ``spark-sql-kafka-0-10`` package on
 the classpath.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
+#: What a message can have, named as in Kafka.
+COLUMNS = {"key": "string", "value": "string", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives.  ``path`` for a folder, or ``name`` plus ``servers`` for Kafka."""
@@ -54,8 +59,10 @@ def kafka_topic(name: str, servers: str, **options: str) -> Topic:
     return Topic(name=name, servers=servers, options=options)
 
 
-def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False, **options: str) -> DataFrame:
-    """Messages of a topic as ``value`` text.
+def read_topic(
+    spark: SparkSession, topic: Topic, streaming: bool = False, columns: Sequence[str] = ("value",), **options: str
+) -> DataFrame:
+    """Messages of a topic as ``value`` text, or with other ``COLUMNS``; a folder has null for those not written.
 
     Bytes become text with a cast, which never fails on invalid UTF-8 (unlike
     decode under ANSI mode).
@@ -64,10 +71,15 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False, **opt
     opts = {**topic.reader_options(), **options}
     if topic.is_kafka:
         df = reader.format("kafka").options(**opts).load()
-        return df.select(F.col("value").cast("string").alias("value"))
-    if streaming:
-        reader = reader.schema("value string")
-    return reader.options(**opts).parquet(topic.path).select("value")
+        return df.select(*[F.col(c).cast(COLUMNS[c]).alias(c) for c in columns])
+    schema = ", ".join(f"`{c}` {COLUMNS[c]}" for c in columns)
+    return reader.schema(schema).options(**opts).parquet(topic.path)
+
+
+def read_positioned(spark: SparkSession, topic: Topic, streaming: bool = False, **options: str) -> DataFrame:
+    """Messages as jobs read them that go by position and time: (msg_partition, msg_offset, msg_time, value)."""
+    messages = read_topic(spark, topic, streaming, ["partition", "offset", "timestamp", "value"], **options)
+    return messages.toDF("msg_partition", "msg_offset", "msg_time", "value")
 
 
 def encode_messages(df: DataFrame) -> DataFrame:
@@ -76,8 +88,12 @@ def encode_messages(df: DataFrame) -> DataFrame:
 
 
 def publish(df: DataFrame, topic: Topic) -> None:
-    """Batch append of ``value`` messages to a topic."""
-    out = df.select("value")
+    """Batch append of ``value`` messages to a topic, with those of the other ``COLUMNS`` that ``df`` has.
+
+    Kafka takes the key and partition, and gives offsets and times itself.
+    """
+    taken = ("key", "value", "partition") if topic.is_kafka else COLUMNS
+    out = df.select(*[c for c in taken if c in df.columns])
     if topic.is_kafka:
         out.write.format("kafka").options(**topic.writer_options()).save()
     else:
