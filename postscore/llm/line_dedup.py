@@ -6,9 +6,8 @@ line brings its substrings at those places as keys (see ``candidates``), and lin
 share none are never compared.  What is left is verified with a banded edit distance that
 holds a whole band in one machine word and works on many pairs at once.
 
-Every line with a word takes part; the shorter two lines are, the fewer edits may lie between
-them.  Of each class of like lines one stays, and the others are cut from their documents.  Short
-lines also meet by chance, so a class of them is spared until it stands in ``WIDE`` documents.
+Every line with a letter or digit takes part; the shorter two lines are, the fewer edits may lie
+between them.  Of each class of like lines one stays, and the others are cut from their documents.
 """
 
 from __future__ import annotations
@@ -26,10 +25,6 @@ from postscore.llm.words import ALNUM, byte_table, mix, slices, span_hashes, wor
 from postscore.operators.graph import component_roots
 from postscore.session import work_root
 
-#: Documents from which on a class of like lines is cut, whatever its length.
-WIDE = 3
-#: Bytes of UTF-8 from which on a line doesn't repeat by chance, so that any repeat is cut.
-LONG = 40
 #: Bytes that may be inserted, deleted or replaced between like lines, at most.
 EDITS = 2
 #: Bytes a line needs for each edit.
@@ -161,8 +156,7 @@ def _send(parts: int, edits: int):
             for part in slices(batch[1]):
                 found = words(part, LINES)
                 letters = np.concatenate([[0], np.cumsum(ALNUM[part.data] != 0)])
-                has_word = letters[found.ends] > letters[found.starts]
-                taken = np.flatnonzero(has_word | (found.ends - found.starts >= LONG))
+                taken = np.flatnonzero(letters[found.ends] > letters[found.starts])
                 if not len(taken):
                     continue
                 starts, ends, items = found.starts[taken], found.ends[taken], found.hashes[taken].view(np.int64)
@@ -229,7 +223,7 @@ def _compare(edits: int):
     return run
 
 
-def repeated_lines(texts: DataFrame, edits: int, wide: int) -> DataFrame:
+def repeated_lines(texts: DataFrame, edits: int) -> DataFrame:
     """(row, lines): numbers of the lines to cut, from 0, for each row of ``texts`` (row, text) that has any."""
     spark = texts.sparkSession
     work_root(spark)
@@ -261,35 +255,24 @@ def repeated_lines(texts: DataFrame, edits: int, wide: int) -> DataFrame:
     picked = groups.join_few(texts, wanted, "row").select("text", "wanted")
     picked = picked.mapInArrow(_pick, "block bigint, i int, j int, side int, item bigint, text string")
     like = component_roots(groups.map_groups(picked, ["block", "i", "j"], _compare(edits), "a bigint, b bigint"))
-    classed = lines.join(like.toDF("item", "root"), "item", "left").select(
-        "row", "line", "size", F.coalesce("root", "item").alias("class")
-    )
-    # Each document counts once, however often it holds the line.
-    within = classed.groupBy("class", "row").agg(F.count("*").alias("n"), F.max("size").alias("size"))
-    kept = (
-        within.groupBy("class")
-        .agg(F.min("row").alias("keeper"), F.count("*").alias("docs"), F.sum("n").alias("n"), F.max("size").alias("size"))
-        .where((F.col("n") > 1) & ((F.col("docs") >= wide) | (F.col("size") >= LONG)))
-        .select("class", "keeper")
-    )
-    again = classed.join(kept, "class")
-    first = again.where("row = keeper").groupBy("class").agg(F.min("line").alias("first"))
+    classed = lines.join(like.toDF("item", "root"), "item", "left").select("row", "line", F.coalesce("root", "item").alias("class"))
+    place = F.struct("row", "line")
+    first = classed.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return (
-        again.join(first, "class")
-        .where("row != keeper or line != first")
+        classed.join(first, "class")
+        .where(place != F.col("first"))
         .groupBy("row")
         .agg(F.collect_set("line").alias("lines"))
         .checkpoint()
     )
 
 
-def dedup_lines(docs: DataFrame, edits: int = EDITS, wide: int = WIDE, key: str | None = None) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = EDITS, key: str | None = None) -> DataFrame:
     """``docs`` with each class of like lines left in one place only, and the column ``cut_lines``.
 
     Lines end at a line feed.  Two are alike if at most ``edits`` bytes are inserted, deleted or
     replaced, one for each ``BYTES_PER_EDIT`` bytes of the shorter, directly or over lines in
-    between.  A class whose lines all have less than ``LONG`` bytes stays if fewer than ``wide``
-    documents hold it; lines below that length without a letter or digit always stay.
+    between.  Lines without a letter or digit, such as blank ones and separators, always stay.
     cut_lines is the number of lines taken from the text.  All rows stay, and so do their other
     columns; null and empty texts stay as they are.  ``key`` names a
     column with a different whole number in each row; without one, rows equal in doc_id and text
@@ -297,7 +280,7 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, wide: int = WIDE, key: str
     """
     row = (F.col(key) if key else F.xxhash64("doc_id", "text")).alias("row")
     texts = docs.select(row, "text").where("text is not null")
-    cuts = repeated_lines(texts, edits, wide)
+    cuts = repeated_lines(texts, edits)
     columns = [c for c in docs.columns if c != "cut_lines"]
     joined = groups.join_few(docs.select(row, *columns), cuts, "row", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")

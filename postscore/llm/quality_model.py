@@ -139,6 +139,25 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 5
     return model
 
 
+def estimated_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, from how both score in a first model.
+
+    The best scores belong to good texts almost only.  Above such a score lies the same share of all
+    good texts as of the trusted ones, so the two shares above it give the prior.  The score is that
+    of the least bound on their ratio, which keeps thin tails from deciding.  One half of the texts
+    fits the model, and the other is scored.  With fewer than two texts of a kind the answer is 0.5.
+    """
+    if min(len(trusted), len(unlabelled)) < 2:
+        return 0.5
+    model = fit(trusted[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(model.score(x[1::2])) for x in (trusted, unlabelled))
+    good_above = 1 - np.searchsorted(good, good) / len(good)
+    mixed_above = 1 - np.searchsorted(mixed, good) / len(mixed)
+    doubt = sum(np.sqrt(np.log(40) / 2 / len(x)) for x in (good, mixed))
+    best = np.argmin((mixed_above + doubt) / good_above)
+    return float(np.clip(mixed_above[best] / good_above[best], 0.02, 0.98))
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
@@ -151,18 +170,17 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit the model on at most ``sample`` trusted and ``sample`` unlabelled texts of ``docs``.
 
     ``labelled`` has the doc_id of every row to learn from, and good: 1 for trusted texts.  The
-    unlabelled ones are drawn from all its rows, whatever they say.  The share of good texts is
-    estimated from the rows that do carry a label.  Texts are read once their ids are drawn.
+    unlabelled ones are drawn from all its rows, whatever they say: texts marked as bad are never
+    told from the rest.  Texts are read once their ids are drawn.
     """
     order = F.xxhash64(F.lit("sample"), "doc_id")
     trusted = labelled.where("good = 1").orderBy(order).limit(sample).select("doc_id", F.lit(1).alias("good"))
     mixed = labelled.orderBy(order).limit(sample).select("doc_id", F.lit(0).alias("good"))
     drawn = docs.select("doc_id", "text").join(F.broadcast(trusted.union(mixed)), "doc_id").select("text", "good")
     rows = drawn.mapInArrow(_features, "good int, features array<double>").toPandas()
-    prior = labelled.agg(F.avg(F.col("good").cast("double"))).first()[0]
     width = len(features(next(slices(pa.array([""])))).ravel())
     pick = lambda flag: np.array(rows["features"][rows["good"] == flag].tolist()).reshape(-1, width)
-    return fit(pick(1), pick(0), min(0.98, prior if prior is not None else 0.5))
+    return fit(pick(1), pick(0), estimated_prior(pick(1), pick(0)))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
