@@ -103,7 +103,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document without the long lines that stand elsewhere too, and how many were cut."""
+    """Each document without the lines that stand elsewhere too, and how many were cut."""
     return line_dedup.dedup_lines(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "cut_lines", "text"
     )
