@@ -3,6 +3,7 @@
 Each item brings keys such that any two partners share at least one.  Items
 joined through shared keys, directly or in chains, form a block, so every pair
 worth comparing lies within one block and each item travels to one place only.
+There, ``key_runs`` tells which items of the block share a key themselves.
 
 Keys meet in hash ranges.  Before the shuffle a task keeps one item for each key
 it has seen and records the others as links to it, so a key that a third of all
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postscore.llm.words import mix
+
 #: UTF-8 bytes of text whose keys one task gathers, about.
 RANGE_BYTES = 32_000_000
 
@@ -108,6 +111,26 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch(np.ascontiguousarray(links[:, 0]), np.ascontiguousarray(links[:, 1]), None)
 
 
+def key_runs(keys: np.ndarray, rows: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, bounds): runs of two or more rows that share a key and are of one group.
+
+    ``rows`` has a row for each key, and ``group`` a number for each row.  Rows that share several
+    keys, and no others do, are one run.
+    """
+    if not len(keys):
+        return rows, np.zeros(1, np.int64)
+    keys = mix(keys ^ mix(group[rows].astype(np.uint64)))
+    order = np.lexsort((rows, keys))
+    keys, rows = keys[order], rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    _, first = np.unique(np.add.reduceat(mix(rows.astype(np.uint64) + _U(1)), starts), return_index=True)
+    first = first[sizes[first] > 1]
+    starts, sizes = starts[first], sizes[first]
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    return rows[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)], bounds
+
+
 def hash_ranges(texts: DataFrame) -> int:
     """Number of hash ranges for the keys of all texts: as many as shuffles have partitions, and more for much text."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -3,7 +3,7 @@
 A long line is cut into one segment more than the edits allowed, so a line within them
 keeps at least one segment whole.  Where it can stand follows from the two lengths; each
 line brings its substrings at those places as keys (see ``candidates``), and lines that
-share none are never compared.  What is left is verified with a banded edit distance that
+share none are never compared, also where a chain of other lines joins them.  What is left is verified with a banded edit distance that
 holds a whole band in one machine word and works on many pairs at once.
 
 Every line with a letter or digit takes part; the shorter two lines are, the fewer edits may lie
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postscore.llm import groups
-from postscore.llm.candidates import PACKED, KeySender, hash_ranges, meet
+from postscore.llm.candidates import PACKED, KeySender, hash_ranges, key_runs, meet
 from postscore.llm.words import ALNUM, byte_table, mix, slices, span_hashes, words
 from postscore.operators.graph import component_roots
 from postscore.session import work_root
@@ -190,22 +190,26 @@ def _compare(edits: int):
         part = next(slices(table["text"], limit=1 << 40))
         spans = np.stack([part.bounds[:-1], part.bounds[1:]], 1)
         size, side = np.diff(part.bounds), table["side"].to_numpy()
-        end = np.repeat(bounds[1:], np.diff(bounds))
+        group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        lines, runs = key_runs(*segment_keys(part.sums(LINES[part.data]), spans[:, 0], spans[:, 1], edits), group)
+        end = np.repeat(runs[1:], np.diff(runs))
         mixed = np.repeat(np.maximum.reduceat(side, bounds[:-1]), np.diff(bounds)) > 0
         linked = groups.Sets(len(size))
-        row, largest, apart = np.arange(len(size)), int(np.diff(bounds).max()), 1
+        row, largest, apart = np.arange(len(lines)), int(np.diff(runs).max(initial=1)), 1
         while apart < largest:
             # Twice as many neighbours each time: what is linked by then isn't compared again.
             row = row[row + apart < end[row]]
             width = max(1, min(apart, LISTED // max(1, len(row)), largest - apart))
             a = np.repeat(row, width)
             b = a + np.tile(np.arange(apart, apart + width), len(row))
-            a, b = a[b < end[a]], b[b < end[a]]
+            fits = b < end[a]
+            a, b = lines[a[fits]], lines[b[fits]]
             apart += width
             roots = linked.roots()
             # Of two cells, only pairs across them; either cell is also compared with itself elsewhere.
             open_ = (roots[a] != roots[b]) & (np.abs(size[a] - size[b]) <= edits) & (~mixed[a] | (side[a] != side[b]))
-            a, b = a[open_], b[open_]
+            # Lines that share several keys meet several times.
+            a, b = np.divmod(np.unique(np.minimum(a, b)[open_] * len(size) + np.maximum(a, b)[open_]), len(size))
             most = allowed(np.minimum(size[a], size[b]), edits)
             for e in range(1, edits + 1):
                 these = np.flatnonzero((most == e) & (np.abs(size[a] - size[b]) <= e))
