@@ -130,7 +130,7 @@ def _search(block, window: int, gram: int, only_hits: bool):
                             row[-1] = (row[-1][0], max(row[-1][1], s + length))
                         else:
                             row.append((s, s + length))
-                        names[part.rows.start + t] += [items.names[o] for o in set(owners[a:b].tolist())]
+                        names[part.rows.start + t] += [items.names[o] for o in set(owners[a:b].tolist()) if items.names[o] is not None]
             out = pa.RecordBatch.from_arrays(
                 [
                     batch[0],
@@ -148,7 +148,7 @@ def _search(block, window: int, gram: int, only_hits: bool):
 
 def _blocks(items: DataFrame, size: int) -> Iterator[pa.Table]:
     """The items' names and texts, in blocks of about ``size`` bytes."""
-    named = items.where("name is not null and text is not null")
+    named = items.where("text is not null")
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-total // size))
     for b in range(count):
@@ -164,8 +164,9 @@ def benchmark_hits(
     Words are runs of ASCII letters, digits and characters beyond ASCII, A-Z in lower case.
     Returns doc_id, n_words, n_hit (words inside any occurrence of an item's window) and
     items (ids, as text, of the items found, ascending).  A null or empty document has no
-    words; an item without words or id matches nothing; no items give no hits.  Every row
-    of ``docs`` gives a row, repeated ones too.
+    words; an item without words matches nothing; no items give no hits.  Words of an item
+    without an id are hit like any others, but items does not list it.  Every row of ``docs``
+    gives a row, repeated ones too.
     """
     sc = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")

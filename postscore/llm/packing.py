@@ -185,7 +185,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     """
     work_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    pieces = texts.mapInArrow(_cut(tokenizer, capacity, end), PIECES).checkpoint()
+    pieces = texts.mapInArrow(_cut(tokenizer, capacity, end), PIECES)
+    # Groups go by a number of each piece's own, as many rows may share an id or have none.
+    pieces = pieces.withColumn("number", F.monotonically_increasing_id()).checkpoint()
     groups = max(1, pieces.count() // GROUP)
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("number"), F.lit(groups))).drop("number")
     return map_groups(grouped, ["group"], _pack(capacity), PIECES + ", sequence_id bigint, offset bigint")
