@@ -70,17 +70,32 @@ def test_sessions_do_not_depend_on_micro_batches(spark, tmp_path):
     assert [tuple(r)[1:] for r in got] == [(at(a), at(b + 10), n) for a, b, n in want]
 
 
-def test_first_message_wins_in_any_micro_batch(spark, tmp_path):
+def messages(spark, rows):
     empty = {c: None for c in ("source", "type", "author_id", "author_name", "author_username", "created_at", "location")}
-    rows = [(f"d{i % 3}", 0, i, dt.datetime(2026, 3, 1 + i % 5), f"text {i}") for i in range(12)]
     df = spark.createDataFrame(rows, "document_id string, msg_partition int, msg_offset bigint, msg_time timestamp, text string")
-    df = df.select("*", *[F.lit(v).cast("array<double>" if c == "location" else "string").alias(c) for c, v in empty.items()])
-    firsts = stateful.first_per_document(micro_batches(spark, df, str(tmp_path), "messages"))
+    return df.select("*", *[F.lit(v).cast("array<double>" if c == "location" else "string").alias(c) for c, v in empty.items()])
+
+
+def test_first_message_wins_in_any_micro_batch(spark, tmp_path):
+    rows = [(f"d{i % 3}", 0, i, dt.datetime(2026, 3, 1 + i % 5), f"text {i}") for i in range(12)]
+    firsts = stateful.first_per_document(micro_batches(spark, messages(spark, rows), str(tmp_path), "messages"))
     run_available([stateful.upsert_writer(firsts, f"{tmp_path}/out", f"{tmp_path}/checkpoint")])
     got = {r["document_id"]: r["msg_offset"] for r in read_changes(spark, f"{tmp_path}/out", ["document_id"], firsts.schema).collect()}
     assert got == {d: min((t, o) for i, _, o, t, _ in rows if i == d)[1] for d in ("d0", "d1", "d2")}
 
 
+def test_resent_document_is_not_written_again(spark, tmp_path):
+    row = lambda name, offset: (name, 0, offset, dt.datetime(2026, 3, 1), f"text of {name}")
+    # A repeated row, a resend, and for the last document an earlier message that comes late.
+    for batch in ([row("a", 1), row("b", 2), row("c", 9)], [row("a", 1), row("b", 5), row("d", 6)], [row("a", 7), row("c", 3)]):
+        messages(spark, batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/messages.parquet")
+    firsts = stateful.first_per_document(stream_table(spark, str(tmp_path), "messages", max_files_per_trigger=1))
+    run_available([stateful.upsert_writer(firsts, f"{tmp_path}/out", f"{tmp_path}/checkpoint")])
+    written = spark.read.parquet(*[str(p) for p in (tmp_path / "out").glob("v=*")])
+    got = sorted((r["document_id"], r["msg_offset"]) for r in written.collect())
+    assert got == [("a", 1), ("b", 2), ("c", 3), ("c", 9), ("d", 6)]
+
+
 def test_archived_day_is_replaced_whole(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame([(s, t, dt.date(2026, 3, d)) for s, t, d in values], "source string, text string, day date")
