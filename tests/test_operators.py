@@ -3,11 +3,14 @@
 import itertools
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from postscore.operators import similarity
 from postscore.operators.graph import connected_components
 from postscore.operators.quantiles import lower_median
-from postscore.operators.similarity import similar_pairs
+from postscore.operators.similarity import meeting_keys, similar_pairs
 
 
 def test_lower_median_is_exact(spark):
@@ -21,7 +24,19 @@ def test_lower_median_is_exact(spark):
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
 
 
-def test_similar_pairs_match_brute_force(spark):
+def test_sets_that_share_only_frequent_tokens_do_not_meet():
+    # Each set has 20 of 200 tokens, so a token is in a tenth of the sets.
+    rng = np.random.default_rng(1)
+    tokens = np.concatenate([rng.permutation(200)[:20] for _ in range(4000)]).astype(np.uint64)
+    bounds, least = np.arange(4001) * 20, np.full(4000, 16)
+    keys, rows = meeting_keys(tokens, bounds, least, np.arange(200, dtype=np.uint64))
+    _, n = np.unique(keys, return_counts=True)
+    assert len(keys) <= 15 * 4000 and (n * (n - 1) // 2).sum() < 4000 * 3999 // 8
+
+
+@pytest.mark.parametrize("frequent_in", [1, 10, 50])
+def test_similar_pairs_match_brute_force(spark, frequent_in, monkeypatch):
+    monkeypatch.setattr(similarity, "FREQUENT_IN", frequent_in)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(30)]
     base = [rng.sample(words, rng.randint(5, 12)) for _ in range(40)]
@@ -30,12 +45,13 @@ def test_similar_pairs_match_brute_force(spark):
         sets.append((f"id{i:03d}", b))
         if i % 3 == 0:
             sets.append((f"cp{i:03d}", b + ([rng.choice(words)] if i % 2 else [])))
+    sets += [("one", ["w1"]), ("same", ["w1"]), ("two", ["w1", "w2"]), ("none", [])]
     df = spark.createDataFrame(sets, "id string, tokens array<string>")
     got = {(r["a"], r["b"]): r["similarity"] for r in similar_pairs(df, "id", "tokens", 0.8).collect()}
     want = {}
     for (a, sa), (b, sb) in itertools.combinations(sets, 2):
         sa, sb = set(sa), set(sb)
-        j = len(sa & sb) / len(sa | sb)
+        j = len(sa & sb) / max(1, len(sa | sb))
         if j >= 0.8:
             want[tuple(sorted((a, b)))] = j
     assert got.keys() == want.keys()
